@@ -1,0 +1,81 @@
+"""The hand-checked scenario end to end."""
+
+import datetime as dt
+from decimal import Decimal
+
+import pytest
+
+from ledgerline.plans.layers import Layers
+from tests import golden
+
+
+@pytest.fixture(scope="module")
+def layers(spark):
+    return Layers(golden.raw_exports(spark), golden.AS_OF)
+
+
+def test_input_counts():
+    assert (len(golden.CUSTOMERS), len(golden.SUBSCRIPTIONS), len(golden.TRANSACTIONS)) == (13, 18, 28)
+
+
+def test_staged_counts(layers):
+    assert layers.stg_customers.count() == 10
+    assert layers.stg_subscriptions.count() == 15
+    stg = sorted(r.tx_id for r in layers.stg_transactions.collect())
+    assert stg == list(range(1, 21)) + [24, 25, 26]
+
+
+def test_alerts(layers):
+    rows = sorted(layers.dq_alerts.collect(), key=lambda r: r.alert_id)
+    assert [r.alert_id for r in rows] == [1, 2, 3, 4, 5, 6]
+    assert [r.record_id for r in rows] == [24, 25, 26, 21, 22, 23]
+    assert [r.check_name for r in rows[:3]] == ["transaction_before_subscription_start"] * 3
+    assert rows[0].description == "tx_date (2024-04-10) is before start_date (2024-05-01)"
+    assert rows[3].description == "Duplicate slot (sub_id=1, date=2024-01-01, status=Success)"
+
+
+def test_mart(layers):
+    rows = {r.sub_id: r for r in layers.dm_sales_performance.collect()}
+    assert sorted(rows) == list(range(1, 16))
+    days = [365, 365, 364, 364, 28, 28, 29, 29, 364, 345, 333, 303, 289, 272, 241]
+    succ = [2, 2, 2, 1, 1, 1, 0, 1, 2, 2, 1, 2, 1, 1, 1]
+    fail = [0, 0, 0, 0, 0, 1, 0, 0, 0, 0, 0, 0, 1, 0, 0]
+    refd = [0, 0, 0, 0, 0, 0, 1, 0, 0, 0, 0, 0, 0, 0, 0]
+    for i in range(1, 16):
+        r = rows[i]
+        assert r.subscription_duration_days == days[i - 1]
+        assert (r.successful_payments, r.failed_payments, r.refunded_payments) == (succ[i - 1], fail[i - 1], refd[i - 1])
+        assert r.monthly_revenue == Decimal("100")
+        assert r.subscription_status == ("Expired" if i <= 8 else "Active")
+
+
+def test_mrr(layers):
+    got = [(r.month_label, r.mrr) for r in layers.mrr_by_month.collect()]
+    expected = [200, 400, 500, 500, 700, 700, 900, 1000, 1100, 1100, 1100, 1100, 1000, 900, 800, 700]
+    labels = [f"2024-{m:02d}" for m in range(1, 13)] + [f"2025-{m:02d}" for m in range(1, 5)]
+    assert got == [(label, Decimal(v)) for label, v in zip(labels, expected)]
+    assert layers.mrr_by_month.schema["mrr"].dataType.simpleString() == "decimal(38,9)"
+
+
+def test_ltv(layers):
+    rows = layers.cumulative_ltv_by_customer.collect()
+    assert len(rows) == 19
+    got = {}
+    for r in rows:
+        got.setdefault(r.customer_id, []).append((r.month_label, int(r.revenue_this_month), int(r.cumulative_ltv)))
+    for v in got.values():
+        v.sort()
+    assert got[1] == [("2024-01", 100, 100), ("2024-04", 100, 200), ("2024-06", 100, 300)]
+    assert got[10] == [("2024-05", 200, 200)]
+    assert 7 not in got
+    assert sum(int(r.revenue_this_month) for r in rows) == 2000
+
+
+def test_dim_plans(layers):
+    rows = sorted((r.plan_type, r.billing_cycle, r.monthly_value) for r in layers.dim_plans.collect())
+    assert rows == [("Annual", "Every year", Decimal("100")), ("Monthly", "Every month", Decimal("100"))]
+
+
+def test_fact_transactions(layers):
+    assert layers.fact_transactions.count() == 23
+    assert dt.date(2024, 1, 1) in {r.sub_start_date for r in layers.fact_transactions.collect()}
