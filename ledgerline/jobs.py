@@ -8,12 +8,30 @@ else the close of the exported period, 2025-06-30).
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import ltv, mart, model, quality, revenue, staging
+from ledgerline.operators import (
+    conflicts,
+    corrections,
+    entity,
+    lifecycle,
+    ltv,
+    mart,
+    model,
+    payments,
+    profiling,
+    quality,
+    retention,
+    revenue,
+    sketches,
+    staging,
+)
+from ledgerline.plans import warehouse
 from ledgerline.plans.layers import Layers
-from ledgerline.session import resolve_as_of
-from ledgerline.sources.exports import read_exports
+from ledgerline.session import resolve_as_of, scratch_path
+from ledgerline.sources.exports import RawExports, read_exports
 
 
 def _layers(spark: SparkSession, source_dir: str, as_of=None) -> Layers:
@@ -174,7 +192,230 @@ def signup_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return ltv.signup_cohort_retention(layers.dim_customers, layers.stg_transactions, layers.stg_subscriptions)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "Layers", "annotations", "ltv", "mart", "model", "quality",
-    "revenue", "staging", "read_exports", "resolve_as_of",
-}]
+def customer_360(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Profile, subscriptions, current MRR, LTV and payment problems per customer."""
+    layers = _layers(spark, source_dir, as_of)
+    return mart.customer_360(
+        layers.dim_customers, layers.fact_subscriptions, layers.stg_transactions, layers.stg_subscriptions,
+        layers.customer_mrr_by_month, layers.customer_ltv_summary, layers.as_of,
+    )
+
+
+# retention
+
+
+def mrr_movements(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Monthly MRR bridge: new, reactivation, expansion, contraction, churn."""
+    return retention.mrr_movements(_layers(spark, source_dir, as_of).customer_mrr_by_month)
+
+
+def customer_churn_by_month(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Logo churn per month."""
+    return retention.customer_churn_by_month(_layers(spark, source_dir, as_of).customer_mrr_by_month)
+
+
+def net_revenue_retention_by_cohort(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Revenue retention of first-MRR-month cohorts."""
+    return retention.net_revenue_retention_by_cohort(_layers(spark, source_dir, as_of).customer_mrr_by_month)
+
+
+def active_subscriptions_by_month(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Running, started and ended subscriptions per month."""
+    layers = _layers(spark, source_dir, as_of)
+    return retention.active_subscriptions_by_month(layers.fact_subscriptions, layers.as_of)
+
+
+# payments
+
+
+def payment_outcomes_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Successful, failed and refunded payments per month."""
+    layers = _layers(spark, source_dir)
+    return payments.payment_outcomes_by_month(layers.stg_transactions, layers.stg_subscriptions)
+
+
+def failed_payment_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of failed payments recovered within 14 days, per failure month."""
+    layers = _layers(spark, source_dir)
+    return payments.failed_payment_recovery(layers.stg_transactions, layers.stg_subscriptions)
+
+
+def refund_rate_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refunds versus successes per plan and year."""
+    layers = _layers(spark, source_dir)
+    return payments.refund_rate_by_plan(layers.stg_transactions, layers.stg_subscriptions)
+
+
+def unpaid_monthly_periods(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Months a running Monthly subscription recorded no successful payment."""
+    layers = _layers(spark, source_dir, as_of)
+    return payments.unpaid_monthly_periods(layers.fact_subscriptions, layers.stg_transactions, layers.as_of)
+
+
+def first_paid_date_by_subscription(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First successful payment of every staged subscription."""
+    layers = _layers(spark, source_dir)
+    return payments.first_paid_date_by_subscription(layers.stg_transactions, layers.stg_subscriptions)
+
+
+# key conflicts and lifecycle
+
+
+def customer_id_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids on several raw rows, with their names."""
+    return conflicts.customer_id_conflicts(read_exports(spark, source_dir).customers)
+
+
+def subscription_id_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscription ids on several raw rows."""
+    return conflicts.subscription_id_conflicts(read_exports(spark, source_dir).subscriptions)
+
+
+def duplicate_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 subscriptions with the most duplicate-slot alerts."""
+    return conflicts.duplicate_hotspots(read_exports(spark, source_dir).transactions)
+
+
+def customer_name_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids linked through shared normalized company names."""
+    return entity.customer_name_clusters(read_exports(spark, source_dir).customers)
+
+
+def subscription_renewal_chains(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Unbroken runs of coverage per customer."""
+    layers = _layers(spark, source_dir, as_of)
+    return lifecycle.subscription_renewal_chains(layers.fact_subscriptions, layers.as_of)
+
+
+def plan_conversions(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Monthly-to-annual upgrades per month."""
+    layers = _layers(spark, source_dir, as_of)
+    return lifecycle.plan_conversions(layers.fact_subscriptions, layers.as_of)
+
+
+# correction feed
+
+
+def merge_transaction_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments with the correction feed upserted."""
+    raw = read_exports(spark, source_dir)
+    return corrections.merge_transaction_updates(raw.transactions, raw.updates)
+
+
+def latest_transaction_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest revision of every corrected payment."""
+    return corrections.latest_transaction_status(read_exports(spark, source_dir).updates)
+
+
+def status_transitions_from_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment status changes made by the correction feed."""
+    raw = read_exports(spark, source_dir)
+    return corrections.status_transitions_from_updates(raw.transactions, raw.updates)
+
+
+def update_lag_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correction-feed freshness per export month."""
+    return corrections.update_lag_by_month(read_exports(spark, source_dir).updates)
+
+
+def _merged_layers(spark: SparkSession, source_dir: str, as_of=None) -> Layers:
+    raw = read_exports(spark, source_dir)
+    merged = corrections.merge_transaction_updates(raw.transactions, raw.updates)
+    return Layers(
+        RawExports(raw.customers, raw.subscriptions, merged, raw.updates), resolve_as_of(spark, as_of)
+    )
+
+
+def stg_transactions_after_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged payments after the correction feed is merged."""
+    return _merged_layers(spark, source_dir).stg_transactions
+
+
+def mrr_after_updates(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """MRR by month after the correction feed is merged."""
+    return _merged_layers(spark, source_dir, as_of).mrr_by_month
+
+
+# approximate reports
+
+
+def approx_paying_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct paying customers per month."""
+    layers = _layers(spark, source_dir)
+    return sketches.approx_paying_customers_by_month(layers.stg_transactions, layers.stg_subscriptions)
+
+
+def approx_duration_quantiles_by_plan(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Approximate duration percentiles per plan."""
+    return sketches.approx_duration_quantiles_by_plan(_layers(spark, source_dir, as_of).fact_subscriptions)
+
+
+def approx_monthly_revenue_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate monthly-revenue quartiles per plan."""
+    return sketches.approx_monthly_revenue_quantiles(_layers(spark, source_dir).fact_subscriptions)
+
+
+def approx_heavy_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscriptions carrying at least 1% of all payment rows."""
+    return sketches.approx_heavy_subscriptions(read_exports(spark, source_dir).transactions)
+
+
+def raw_data_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row, NULL and distinct counts and value range of every raw column."""
+    raw = read_exports(spark, source_dir)
+    return profiling.raw_data_profile({
+        "raw_customers": raw.customers,
+        "raw_subscriptions": raw.subscriptions,
+        "raw_transactions": raw.transactions,
+        "transaction_updates": raw.updates,
+    })
+
+
+# warehouse jobs: each writes a fresh warehouse below the checkpoint root
+
+
+def _fresh_warehouse(spark: SparkSession, source_dir: str) -> warehouse.Warehouse:
+    wh = warehouse.Warehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse.load_raw_exports(wh, source_dir)
+    return wh
+
+
+def load_raw_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the exports into a new warehouse; row counts per raw table."""
+    wh = warehouse.Warehouse(spark, scratch_path(spark, "warehouse"))
+    return warehouse.load_raw_exports(wh, source_dir)
+
+
+def build_warehouse(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Load the exports and build every relation; row counts per relation."""
+    wh = _fresh_warehouse(spark, source_dir)
+    return warehouse.build_warehouse(wh, resolve_as_of(spark, as_of))
+
+
+def register_report_views(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Build a warehouse, then publish its views again from a new session."""
+    wh = _fresh_warehouse(spark, source_dir)
+    day = resolve_as_of(spark, as_of)
+    warehouse.build_warehouse(wh, day)
+    fresh = warehouse.Warehouse(spark.newSession(), wh.root)
+    return warehouse.register_report_views(fresh, day)
+
+
+def incremental_warehouse_refresh(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Load the exports, then merge the correction feed and refresh."""
+    wh = _fresh_warehouse(spark, source_dir)
+    updates = read_exports(spark, source_dir).updates
+    feed_id = f"{source_dir.rstrip('/')}/transaction_updates.parquet"
+    return warehouse.incremental_warehouse_refresh(wh, updates, feed_id, resolve_as_of(spark, as_of))
+
+
+def mrr_snapshots(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """MRR history on every month end from January 2024 to the reporting date."""
+    wh = _fresh_warehouse(spark, source_dir)
+    day = resolve_as_of(spark, as_of)
+    warehouse.build_warehouse(wh, day)
+    return warehouse.write_mrr_snapshots(wh, warehouse.month_ends(SNAPSHOTS_FROM, day))
+
+
+# First snapshot date of the MRR history job.
+SNAPSHOTS_FROM = _dt.date(2024, 1, 31)

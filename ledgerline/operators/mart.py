@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import month_start
 from ledgerline.operators.payment_counts import fact_status_counts
+from ledgerline.schemas import MONEY
 
 MART_KEYS = (
     "sub_id", "customer_id", "customer_name", "customer_country", "plan_type", "start_date",
@@ -52,3 +54,51 @@ def dm_sales_performance(
         scaled("fail").alias("failed_payments"),
         scaled("refd").alias("refunded_payments"),
     )
+
+
+def customer_360(
+    dim_customers: DataFrame,
+    fact_subscriptions: DataFrame,
+    stg_transactions: DataFrame,
+    stg_subscriptions: DataFrame,
+    customer_mrr: DataFrame,
+    ltv_summary: DataFrame,
+    as_of,
+) -> DataFrame:
+    """One row per customer id of the dimension: smallest name and country,
+    name variants, subscription counts, MRR in the month of ``as_of``, LTV
+    and failed and refunded fact payments.  Every input is first reduced to
+    one row per customer, so the final joins are one-to-one."""
+    profile = dim_customers.groupBy("customer_id").agg(
+        F.min("company_name").alias("company_name"),
+        F.min("country").alias("country"),
+        F.countDistinct("company_name").alias("name_variants"),
+    )
+    subs = fact_subscriptions.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("subscriptions"),
+        F.count_if(F.col("end_date").isNull()).alias("active_subscriptions"),
+    )
+    current = customer_mrr.where(F.col("report_month") == month_start(F.lit(as_of))).select(
+        "customer_id", F.col("mrr").alias("current_mrr")
+    )
+    problems = (
+        fact_status_counts(stg_transactions, stg_subscriptions, sub_keys=("customer_id",))
+        .groupBy("customer_id")
+        .agg(F.sum("fail").alias("failed_payments"), F.sum("refd").alias("refunded_payments"))
+    )
+    zero = F.lit(0).cast(MONEY)
+    return (
+        profile.join(subs, "customer_id", "left")
+        .join(current, "customer_id", "left")
+        .join(ltv_summary.select("customer_id", "ltv"), "customer_id", "left")
+        .join(problems, "customer_id", "left")
+        .select(
+            "customer_id", "company_name", "country", "name_variants",
+            F.coalesce("subscriptions", F.lit(0)).cast("bigint").alias("subscriptions"),
+            F.coalesce("active_subscriptions", F.lit(0)).cast("bigint").alias("active_subscriptions"),
+            F.coalesce(F.col("current_mrr"), zero).cast(MONEY).alias("current_mrr"),
+            F.coalesce(F.col("ltv"), zero).cast(MONEY).alias("ltv"),
+            F.coalesce("failed_payments", F.lit(0)).cast("bigint").alias("failed_payments"),
+            F.coalesce("refunded_payments", F.lit(0)).cast("bigint").alias("refunded_payments"),
+        )
+    )
