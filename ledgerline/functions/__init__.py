@@ -6,7 +6,7 @@ from ledgerline.functions.dates import (
     month_label,
     month_start,
 )
-from ledgerline.functions.money import money_times, monthly_revenue
+from ledgerline.functions.money import money_minus, money_times, monthly_revenue
 from ledgerline.functions.text import normalize_name, strip_space
 
 __all__ = [
@@ -14,6 +14,7 @@ __all__ = [
     "month_index",
     "month_label",
     "month_start",
+    "money_minus",
     "money_times",
     "monthly_revenue",
     "normalize_name",

@@ -33,3 +33,13 @@ def money_times(money, count) -> Column:
     losing digits silently.
     """
     return (_c(money).cast("decimal(27,9)") * _c(count).cast("decimal(10,0)")).cast(MONEY)
+
+
+def money_minus(a, b) -> Column:
+    """Exact ``a - b`` as ``decimal(38,9)``.
+
+    ``decimal(38,9) - decimal(38,9)`` would widen to 39 digits and be cut
+    back to eight decimals; operands narrowed to ``decimal(37,9)`` keep all
+    nine (values beyond 28 integer digits raise under ANSI mode).
+    """
+    return (_c(a).cast("decimal(37,9)") - _c(b).cast("decimal(37,9)")).cast(MONEY)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import date_of_month_index, month_index
+from ledgerline.functions.money import money_minus
 from ledgerline.operators.revenue import credit_spans, credit_deltas, expand_credits
 from ledgerline.schemas import MONEY
 
@@ -76,8 +77,8 @@ def mrr_movements(customer_mrr: DataFrame) -> DataFrame:
     monthly = pairs.groupBy("m").agg(
         part(~was & moved & (F.col("first_m") >= F.col("m")), v).alias("new_mrr"),
         part(~was & moved & (F.col("first_m") < F.col("m")), v).alias("reactivation_mrr"),
-        part(was & moved & (v > p), v - p).alias("expansion_mrr"),
-        part(was & moved & (v < p), p - v).alias("contraction_mrr"),
+        part(was & moved & (v > p), money_minus(v, p)).alias("expansion_mrr"),
+        part(was & moved & (v < p), money_minus(p, v)).alias("contraction_mrr"),
         part(was & ~moved, p).alias("churned_mrr"),
         F.sum(v).cast(MONEY).alias("total_mrr"),
     )
@@ -141,7 +142,8 @@ def net_revenue_retention_by_cohort(customer_mrr: DataFrame) -> DataFrame:
             F.col("months_since").cast("int").alias("months_since"),
             "cohort_customers",
             "cohort_mrr",
-            F.when(F.col("_base") != 0, F.col("cohort_mrr") / F.col("_base")).cast("double").alias("retention"),
+            F.when(F.col("_base") != 0, F.col("cohort_mrr").cast("double") / F.col("_base").cast("double"))
+            .alias("retention"),
         )
     )
 
