@@ -32,6 +32,8 @@ from ledgerline.plans import warehouse
 from ledgerline.plans.layers import Layers
 from ledgerline.session import resolve_as_of, scratch_path
 from ledgerline.sources.exports import RawExports, read_exports
+from ledgerline.streaming import jobs as streams
+from ledgerline.streaming.sources import stream_export
 
 
 def _layers(spark: SparkSession, source_dir: str, as_of=None) -> Layers:
@@ -417,5 +419,93 @@ def mrr_snapshots(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame
     return warehouse.write_mrr_snapshots(wh, warehouse.month_ends(SNAPSHOTS_FROM, day))
 
 
+# streaming: each job streams the exports under source_dir to completion
+# (trigger availableNow) into a fresh folder below the checkpoint root, then
+# reads the resulting table back
+
+
+def _run(spark: SparkSession, purpose: str, start) -> str:
+    run = scratch_path(spark, purpose)
+    query = start(f"{run}/output", f"{run}/checkpoint")
+    query.awaitTermination()
+    return f"{run}/output"
+
+
+def stream_stg_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged transactions maintained from the payment stream."""
+    txs = stream_export(spark, source_dir, "raw_transactions")
+    out = _run(spark, "stream-stg-transactions",
+               lambda o, c: streams.start_staged_transactions(txs, o, c, available_now=True))
+    return streams.read_staged_transactions(spark, out)
+
+
+def stream_duplicate_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duplicate-slot alerts maintained from the payment stream."""
+    txs = stream_export(spark, source_dir, "raw_transactions")
+    out = _run(spark, "stream-duplicate-alerts",
+               lambda o, c: streams.start_duplicate_alerts(txs, o, c, available_now=True))
+    return streams.read_duplicate_alerts(spark, out)
+
+
+def stream_payment_counts_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment attempts per day and status from the payment stream."""
+    txs = stream_export(spark, source_dir, "raw_transactions")
+    out = _run(spark, "stream-payment-counts",
+               lambda o, c: streams.start_payment_counts_by_day(txs, o, c, available_now=True))
+    return streams.read_payment_counts_by_day(spark, out)
+
+
+def stream_merge_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments with the streamed correction feed upserted."""
+    feed = stream_export(spark, source_dir, "transaction_updates")
+    out = _run(spark, "stream-merge-updates",
+               lambda o, c: streams.start_merge_updates(feed, o, c, available_now=True))
+    return streams.read_merged_transactions(spark, out, read_exports(spark, source_dir).transactions)
+
+
+def stream_latest_transaction_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest revision per payment from the streamed correction feed."""
+    feed = stream_export(spark, source_dir, "transaction_updates")
+    out = _run(spark, "stream-latest-status",
+               lambda o, c: streams.start_latest_transaction_status(feed, o, c, available_now=True))
+    return streams.read_latest_transaction_status(spark, out)
+
+
+def stream_mrr_by_month(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """MRR by month maintained from the payment stream."""
+    layers = _layers(spark, source_dir, as_of)
+    txs = stream_export(spark, source_dir, "raw_transactions")
+    out = _run(spark, "stream-mrr", lambda o, c: streams.start_mrr_by_month(
+        txs, layers.fact_subscriptions, layers.as_of, o, c, available_now=True))
+    return streams.read_mrr_by_month(spark, out)
+
+
+def stream_cumulative_ltv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cumulative LTV maintained from the payment stream."""
+    layers = _layers(spark, source_dir)
+    txs = stream_export(spark, source_dir, "raw_transactions")
+    out = _run(spark, "stream-ltv", lambda o, c: streams.start_cumulative_ltv(
+        txs, layers.stg_subscriptions, layers.fact_subscriptions, layers.dim_customers, o, c,
+        available_now=True))
+    return streams.read_cumulative_ltv(spark, out)
+
+
+def stream_early_payment_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Early-payment alerts raised from the payment stream."""
+    txs = stream_export(spark, source_dir, "raw_transactions")
+    subs = read_exports(spark, source_dir).subscriptions
+    out = _run(spark, "stream-early-alerts", lambda o, c: streams.start_early_payment_alerts(
+        txs, subs, o, c, available_now=True))
+    return streams.read_early_payment_alerts(spark, out)
+
+
+def stream_update_counts_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Closed hourly windows of correction-feed revisions by export time."""
+    feed = stream_export(spark, source_dir, "transaction_updates")
+    out = _run(spark, "stream-update-counts", lambda o, c: streams.start_update_counts_by_hour(
+        feed, o, c, available_now=True))
+    return streams.read_update_counts_by_hour(spark, out)
+
+
 # First snapshot date of the MRR history job.
 SNAPSHOTS_FROM = _dt.date(2024, 1, 31)

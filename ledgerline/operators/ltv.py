@@ -36,20 +36,18 @@ def _revenue_per_sub(fact_subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def cumulative_ltv_by_customer(
-    stg_transactions: DataFrame,
+def monthly_ltv_revenue(
+    success_counts: DataFrame,
     stg_subscriptions: DataFrame,
     fact_subscriptions: DataFrame,
     dim_customers: DataFrame,
 ) -> DataFrame:
-    """Revenue credited per (customer, company name, payment month) and its
-    running total per customer, ordered by month (NULL month first) then
-    name.  Customers without a successful payment have no rows."""
-    per_month = _successes(stg_transactions).groupBy(
-        "sub_id", month_start("tx_date").alias("spend_month")
-    ).agg(F.count(F.lit(1)).alias("_cnt"))
+    """Revenue credited per (customer, company name, payment month) from
+    successful staged payments counted per (sub_id, ``spend_month``) in
+    column ``_cnt``.  Linear in the counts, so disjoint sets of payments
+    can be credited separately and summed."""
     credited = (
-        per_month.join(_owners(stg_subscriptions), "sub_id")
+        success_counts.join(_owners(stg_subscriptions), "sub_id")
         .join(_revenue_per_sub(fact_subscriptions), "sub_id")
         .select(
             "customer_id", "spend_month",
@@ -59,10 +57,23 @@ def cumulative_ltv_by_customer(
         .agg(F.sum("_part").alias("_rev"))
     )
     names = dim_customers.groupBy("customer_id", "company_name").agg(F.count(F.lit(1)).alias("_name_rows"))
-    monthly = credited.join(names, "customer_id").select(
+    return credited.join(names, "customer_id").select(
         "customer_id", "company_name", "spend_month",
         money_times("_rev", "_name_rows").alias("revenue_this_month"),
     )
+
+
+def success_counts_by_month(stg_transactions: DataFrame) -> DataFrame:
+    """Successful staged payments per (sub_id, spend_month)."""
+    return _successes(stg_transactions).groupBy(
+        "sub_id", month_start("tx_date").alias("spend_month")
+    ).agg(F.count(F.lit(1)).alias("_cnt"))
+
+
+def running_ltv(monthly: DataFrame) -> DataFrame:
+    """Label months and add the running total per customer, ordered by month
+    (NULL first) then company name.  One row per customer and month and
+    name, so each customer's window is bounded by the calendar."""
     upto = (
         Window.partitionBy("customer_id")
         .orderBy(F.col("spend_month").asc_nulls_first(), F.col("company_name").asc_nulls_first())
@@ -76,6 +87,21 @@ def cumulative_ltv_by_customer(
     )
 
 
+def cumulative_ltv_by_customer(
+    stg_transactions: DataFrame,
+    stg_subscriptions: DataFrame,
+    fact_subscriptions: DataFrame,
+    dim_customers: DataFrame,
+) -> DataFrame:
+    """Revenue credited per (customer, company name, payment month) and its
+    running total per customer, ordered by month (NULL month first) then
+    name.  Customers without a successful payment have no rows."""
+    monthly = monthly_ltv_revenue(
+        success_counts_by_month(stg_transactions), stg_subscriptions, fact_subscriptions, dim_customers
+    )
+    return running_ltv(monthly)
+
+
 def customer_ltv_summary(
     stg_transactions: DataFrame, stg_subscriptions: DataFrame, fact_subscriptions: DataFrame
 ) -> DataFrame:

@@ -22,6 +22,7 @@ from ledgerline.schemas import (
 )
 
 ALERT_COLUMNS = ("check_name", "source_table", "record_id", "description")
+ALERT_SCHEMA = "check_name string, source_table string, record_id bigint, description string"
 
 
 def _text(col: str):
