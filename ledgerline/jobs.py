@@ -21,6 +21,7 @@ from ledgerline.operators import (
     mart,
     model,
     payments,
+    predictive,
     profiling,
     quality,
     retention,
@@ -507,5 +508,39 @@ def stream_update_counts_by_hour(spark: SparkSession, source_dir: str) -> DataFr
     return streams.read_update_counts_by_hour(spark, out)
 
 
+# predictive reports
+
+
+def churn_prediction(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Probability that each active subscription ends without renewal."""
+    layers = _layers(spark, source_dir, as_of)
+    return predictive.churn_prediction(
+        layers.fact_subscriptions, layers.stg_transactions, layers.stg_subscriptions, layers.as_of
+    )
+
+
+def payment_failure_prediction(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Failure probability of each active subscription's next payment."""
+    layers = _layers(spark, source_dir, as_of)
+    return predictive.payment_failure_prediction(
+        layers.fact_subscriptions, layers.stg_transactions, layers.stg_subscriptions, layers.as_of
+    )
+
+
+def customer_segments(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """K-means segments of customers."""
+    layers = _layers(spark, source_dir, as_of)
+    return predictive.customer_segments(
+        layers.dim_customers, layers.fact_subscriptions, layers.stg_transactions, layers.stg_subscriptions,
+        layers.customer_ltv_summary, layers.as_of,
+    )
+
+
+def mrr_forecast(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Twelve-month MRR forecast with 95% prediction intervals."""
+    layers = _layers(spark, source_dir, as_of)
+    return predictive.mrr_forecast(layers.mrr_by_month, layers.as_of)
+
+
 # First snapshot date of the MRR history job.
 SNAPSHOTS_FROM = _dt.date(2024, 1, 31)

@@ -15,12 +15,16 @@ DEFAULT_AS_OF = _dt.date(2025, 6, 30)
 
 # Settings every ledgerline job expects: UTC dates, adaptive execution with
 # runtime skew handling (a hot subscription or customer may own a large share
-# of all rows) and partition coalescing.
+# of all rows) and partition coalescing, and a disk-backed state store.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streaming state (slots, paid subscriptions) grows with the data and is
+    # never expired, so keep it in RocksDB rather than on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
