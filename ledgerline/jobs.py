@@ -109,11 +109,6 @@ def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return _layers(spark, source_dir).dim_customers
 
 
-def dim_plans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The two-row plan lookup."""
-    return model.dim_plans(spark)
-
-
 def fact_subscriptions(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """The subscription fact."""
     return _layers(spark, source_dir, as_of).fact_subscriptions

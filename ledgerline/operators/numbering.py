@@ -1,13 +1,19 @@
 """Gapless, deterministic row numbering without a single-partition window.
 
 ``row_number()`` over an unpartitioned window sends every row to one task,
-and ``monotonically_increasing_id`` leaves gaps.  Instead the rows are range
-sorted, the sorted result is checkpointed to the shared checkpoint folder
-(fixing partition contents and cutting lineage, so a lost executor recomputes
-nothing upstream and both passes below see identical partitions), and each
-row's id is its partition's offset plus its position inside the partition.
-The offsets come from one row per partition, a table bounded by the
-partition count rather than by the data.
+and ``monotonically_increasing_id`` leaves gaps.  Instead:
+
+1. identical rows are collapsed into one row with a count (a hash
+   aggregate, pre-aggregated in every task), so no key, however often it
+   repeats, is ever held by one task;
+2. the distinct rows are range-sorted and checkpointed to the shared
+   checkpoint folder, which fixes partition contents (both passes below see
+   the same partitions) and cuts lineage;
+3. each row's first id is its partition's offset (from one total per
+   partition, a table bounded by the partition count) plus the counts of
+   the rows before it in its partition;
+4. each row expands into its run of ids; a run longer than ``chunk`` is cut
+   into chunks that are spread over tasks before they are generated.
 """
 
 from __future__ import annotations
@@ -17,28 +23,39 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import checkpoint_root
 
+# Largest run of ids one generated row may expand into.
+CHUNK = 1_000_000
 
-def number_rows(df: DataFrame, order_by: list[Column], id_col: str, start: int = 1) -> DataFrame:
-    """Return ``df`` with ``id_col`` = start, start+1, ... in ``order_by`` order.
 
-    Rows that tie on every ordering column receive consecutive ids in an
-    arbitrary order; with a total order the ids are fully reproducible.
-    """
+def number_rows(df: DataFrame, order_by: list[Column], id_col: str, start: int = 1, chunk: int = CHUNK) -> DataFrame:
+    """Return ``df`` with ``id_col`` = start, start+1, ... following
+    ``order_by`` (all remaining columns break ties, so the ids are
+    reproducible; identical rows receive consecutive ids)."""
     checkpoint_root(df.sparkSession)
-    fixed = df.orderBy(*order_by).checkpoint(eager=True)
+    columns = df.columns
+    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    fixed = counted.orderBy(*order_by, *columns).checkpoint(eager=True)
     positioned = fixed.select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mono"),
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono")
     )
-    per_part = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    totals = positioned.groupBy("_part").agg(F.sum("_n").alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(
-        "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
+    offsets = totals.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    earlier = Window.partitionBy("_part").orderBy("_mono").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = positioned.join(F.broadcast(offsets), "_part").select(
+        *columns, "_n",
+        (F.col("_offset") + F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + F.lit(start)).alias("_first"),
+    )
+    runs = firsts.select(
+        *columns, "_first", "_n",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / chunk).cast("bigint"))).alias("_chunk"),
+    ).select(
+        *columns,
+        (F.col("_first") + F.col("_chunk") * chunk).alias("_from"),
+        F.least(F.lit(chunk).cast("bigint"), F.col("_n") - F.col("_chunk") * chunk).alias("_len"),
     )
-    in_part = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    numbered = positioned.join(F.broadcast(offsets), "_part").select(
-        (F.col("_offset") + in_part + F.lit(start)).cast("bigint").alias(id_col),
-        *[F.col(c) for c in df.columns],
+    long_runs = runs.where(F.col("_len") >= chunk).repartition(df.sparkSession.sparkContext.defaultParallelism)
+    short_runs = runs.where(F.col("_len") < chunk)
+    return short_runs.unionByName(long_runs).select(
+        F.explode(F.sequence(F.col("_from"), F.col("_from") + F.col("_len") - 1)).alias(id_col), *columns
     )
-    return numbered

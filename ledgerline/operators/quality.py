@@ -108,7 +108,8 @@ def unnumbered_alerts(raw_transactions: DataFrame, raw_subscriptions: DataFrame)
 def dq_alerts(raw_transactions: DataFrame, raw_subscriptions: DataFrame) -> DataFrame:
     """The alert log with gapless ids 1..N, each check a contiguous block in
     check order.  Inside a block ids follow (record_id, description), NULLs
-    first, so a rebuild from the same raw tables reproduces every id."""
+    first, so a rebuild from the same raw tables reproduces every id; see
+    ``numbering`` for how this avoids a single-task numbering pass."""
     alerts = unnumbered_alerts(raw_transactions, raw_subscriptions)
     numbered = number_rows(
         alerts,

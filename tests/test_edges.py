@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators import quality, staging
 from ledgerline.plans.layers import Layers
@@ -223,3 +224,19 @@ def test_results_ignore_partitioning(spark, data_root, parts):
     a, b = Layers(raw, AS_OF), Layers(shuffled, AS_OF)
     for name in ("dq_alerts", "mrr_by_month", "dm_sales_performance", "cumulative_ltv_by_customer"):
         assert normalize(getattr(a, name).collect()) == normalize(getattr(b, name).collect()), name
+
+
+def test_numbering_splits_long_runs_of_identical_rows(spark):
+    from ledgerline.operators.numbering import number_rows
+    rows = [("a", 1)] * 25 + [("b", 2)] * 3 + [(None, 3)] + [("c", None)] * 7
+    df = spark.createDataFrame(rows, "k string, v int").repartition(4)
+    numbered = number_rows(df, [F.col("k").asc_nulls_first()], "row_id", chunk=4).collect()
+    ids = sorted(r.row_id for r in numbered)
+    assert ids == list(range(1, len(rows) + 1))
+    by_key = {}
+    for r in numbered:
+        by_key.setdefault(r.k, []).append(r.row_id)
+    assert sorted(by_key[None]) == [1]
+    assert sorted(by_key["a"]) == list(range(2, 27))
+    assert sorted(by_key["b"]) == [27, 28, 29]
+    assert sorted(by_key["c"]) == list(range(30, 37))
