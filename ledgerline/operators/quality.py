@@ -188,10 +188,15 @@ def dq_orphan_transactions(stg_txs: DataFrame, stg_subs: DataFrame) -> DataFrame
     """Staged payments that match no staged subscription and so drop out of
     the transaction fact: NULL subscription or unknown subscription."""
     known = stg_subs.select("sub_id").distinct()
-    return stg_txs.join(known, "sub_id", "left_anti").select(
-        "tx_id", "sub_id", "tx_date", "status",
-        F.when(F.col("sub_id").isNull(), "null_sub_id").otherwise("unknown_subscription").alias("reason"),
+    unknown = stg_txs.where(F.col("sub_id").isNotNull()).join(known, "sub_id", "left_anti").select(
+        "tx_id", "sub_id", "tx_date", "status", F.lit("unknown_subscription").alias("reason")
     )
+    # Payments without a subscription id bypass the join: a NULL key would
+    # send all of them to one shuffle partition.
+    no_sub = stg_txs.where(F.col("sub_id").isNull()).select(
+        "tx_id", "sub_id", "tx_date", "status", F.lit("null_sub_id").alias("reason")
+    )
+    return unknown.unionByName(no_sub)
 
 
 __all__ = [
