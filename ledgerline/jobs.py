@@ -207,6 +207,11 @@ def mrr_movements(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame
     return retention.mrr_movements(_layers(spark, source_dir, as_of).customer_mrr_by_month)
 
 
+def arpa_by_month(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Average MRR per paying customer per month."""
+    return retention.arpa_by_month(_layers(spark, source_dir, as_of).customer_mrr_by_month)
+
+
 def customer_churn_by_month(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Logo churn per month."""
     return retention.customer_churn_by_month(_layers(spark, source_dir, as_of).customer_mrr_by_month)

@@ -178,8 +178,24 @@ def active_subscriptions_by_month(fact_subscriptions: DataFrame, as_of: _dt.date
 
 __all__ = [
     "active_subscriptions_by_month",
+    "arpa_by_month",
     "customer_churn_by_month",
     "customer_values",
     "mrr_movements",
     "net_revenue_retention_by_cohort",
 ]
+
+
+def arpa_by_month(customer_mrr: DataFrame) -> DataFrame:
+    """Average revenue per paying account: per month, the customers with
+    non-zero MRR, their summed MRR and its mean per customer."""
+    values = customer_values(customer_mrr).where(F.col("v") != 0)
+    monthly = values.groupBy("m").agg(
+        F.count(F.lit(1)).alias("paying_customers"), F.sum("v").cast(MONEY).alias("mrr")
+    )
+    return monthly.select(
+        date_of_month_index("m").alias("report_month"),
+        "paying_customers",
+        "mrr",
+        (F.col("mrr").cast("double") / F.col("paying_customers")).alias("arpa"),
+    ).orderBy("report_month")
