@@ -12,7 +12,8 @@ from the last written layer.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,19 @@ class Warehouse:
         return self.read(name).count()
 
 
+def run_together(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark jobs concurrently from driver threads.
+
+    Jobs of one warehouse layer do not depend on each other; submitting them
+    together lets the scheduler fill the cluster with the tasks of all of
+    them instead of waiting for each job's last straggler.  The first error
+    is raised after every job has finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def _counts(spark: SparkSession, label: str, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, f"{label} string, row_count bigint")
 
@@ -72,9 +86,11 @@ def load_raw_exports(wh: Warehouse, source_dir: str) -> DataFrame:
     """Replace the raw tables with the export files, dirty rows included,
     read with the declared schemas.  Returns (table_name, row_count)."""
     create_raw_tables(wh)
-    for name in RAW_TABLES:
-        wh.write(read_export(wh.spark, source_dir, name), name)
-    return _counts(wh.spark, "table_name", [(name, wh.count(name)) for name in RAW_TABLES])
+    run_together({
+        name: (lambda n=name: wh.write(read_export(wh.spark, source_dir, n), n)) for name in RAW_TABLES
+    })
+    counts = run_together({name: (lambda n=name: wh.count(n)) for name in RAW_TABLES})
+    return _counts(wh.spark, "table_name", [(name, counts[name]) for name in RAW_TABLES])
 
 
 def publish_report_views(wh: Warehouse, as_of: _dt.date) -> dict[str, DataFrame]:
@@ -96,23 +112,31 @@ def build_warehouse(wh: Warehouse, as_of: _dt.date) -> DataFrame:
     facts and the mart, then the two report views.  Alerts never block or
     filter the load.  Returns (relation, row_count) for all 11 relations."""
     raw_c, raw_s, raw_t = (wh.read(n) for n in RAW_TABLES)
-    wh.write(staging.stg_customers(raw_c), "stg_customers")
-    wh.write(staging.stg_subscriptions(raw_s), "stg_subscriptions")
-    wh.write(staging.stg_transactions(raw_t), "stg_transactions")
-    wh.write(quality.dq_alerts(raw_t, raw_s), "dq_alerts")
+    run_together({
+        "stg_customers": lambda: wh.write(staging.stg_customers(raw_c), "stg_customers"),
+        "stg_subscriptions": lambda: wh.write(staging.stg_subscriptions(raw_s), "stg_subscriptions"),
+        "stg_transactions": lambda: wh.write(staging.stg_transactions(raw_t), "stg_transactions"),
+        "dq_alerts": lambda: wh.write(quality.dq_alerts(raw_t, raw_s), "dq_alerts"),
+    })
     stg_c, stg_s, stg_t = (wh.read(n) for n in STAGED)
-    wh.write(model.dim_customers(stg_c), "dim_customers")
-    wh.write(model.dim_plans(wh.spark), "dim_plans")
-    wh.write(model.fact_subscriptions(stg_s, as_of), "fact_subscriptions")
-    wh.write(model.fact_transactions(stg_t, stg_s), "fact_transactions")
-    wh.write(
-        mart.dm_sales_performance(wh.read("fact_subscriptions"), wh.read("dim_customers"), stg_t, stg_s),
-        "dm_sales_performance",
-    )
+    run_together({
+        "dim_customers": lambda: wh.write(model.dim_customers(stg_c), "dim_customers"),
+        "dim_plans": lambda: wh.write(model.dim_plans(wh.spark), "dim_plans"),
+        "fact_subscriptions": lambda: wh.write(model.fact_subscriptions(stg_s, as_of), "fact_subscriptions"),
+        "fact_transactions": lambda: wh.write(model.fact_transactions(stg_t, stg_s), "fact_transactions"),
+    })
     views = publish_report_views(wh, as_of)
-    counts = [(name, wh.count(name)) for name in STAGED + MODELLED]
-    counts += [(name, views[name].count()) for name in VIEWS]
-    return _counts(wh.spark, "relation", counts)
+    tasks = {
+        "dm_sales_performance": lambda: wh.write(
+            mart.dm_sales_performance(wh.read("fact_subscriptions"), wh.read("dim_customers"), stg_t, stg_s),
+            "dm_sales_performance",
+        ),
+    }
+    tasks.update({name: (lambda n=name: views[n].count()) for name in VIEWS})
+    done = run_together(tasks)
+    counts = run_together({name: (lambda n=name: wh.count(n)) for name in STAGED + MODELLED})
+    rows = [(name, counts[name]) for name in STAGED + MODELLED] + [(name, done[name]) for name in VIEWS]
+    return _counts(wh.spark, "relation", rows)
 
 
 def register_report_views(wh: Warehouse, as_of: _dt.date) -> DataFrame:
