@@ -12,8 +12,8 @@ and ``monotonically_increasing_id`` leaves gaps.  Instead:
 3. each row's first id is its partition's offset (from one total per
    partition, a table bounded by the partition count) plus the counts of
    the rows before it in its partition;
-4. each row expands into its run of ids; a run longer than ``chunk`` is cut
-   into chunks that are spread over tasks before they are generated.
+4. each row expands into its run of ids, cut into chunks that are spread
+   over tasks before they are generated (see ``replication``).
 """
 
 from __future__ import annotations
@@ -21,11 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.replication import CHUNK, chunk_runs
 from ledgerline.session import checkpoint_root
 
-# Largest run of ids one generated row may expand into.
-CHUNK = 1_000_000
-
 
 def number_rows(df: DataFrame, order_by: list[Column], id_col: str, start: int = 1, chunk: int = CHUNK) -> DataFrame:
     """Return ``df`` with ``id_col`` = start, start+1, ... following
@@ -46,16 +44,9 @@ def number_rows(df: DataFrame, order_by: list[Column], id_col: str, start: int =
         *columns, "_n",
         (F.col("_offset") + F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + F.lit(start)).alias("_first"),
     )
-    runs = firsts.select(
-        *columns, "_first", "_n",
-        F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / chunk).cast("bigint"))).alias("_chunk"),
-    ).select(
+    runs = chunk_runs(firsts, "_n", chunk)
+    return runs.select(
+        F.explode(F.sequence(F.col("_first") + F.col("_offset"), F.col("_first") + F.col("_offset") + F.col("_len") - 1))
+        .alias(id_col),
         *columns,
-        (F.col("_first") + F.col("_chunk") * chunk).alias("_from"),
-        F.least(F.lit(chunk).cast("bigint"), F.col("_n") - F.col("_chunk") * chunk).alias("_len"),
-    )
-    long_runs = runs.where(F.col("_len") >= chunk).repartition(df.sparkSession.sparkContext.defaultParallelism)
-    short_runs = runs.where(F.col("_len") < chunk)
-    return short_runs.unionByName(long_runs).select(
-        F.explode(F.sequence(F.col("_from"), F.col("_from") + F.col("_len") - 1)).alias(id_col), *columns
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import strip_space
+from ledgerline.operators.replication import replicate
 from ledgerline.schemas import VALID_PLANS, VALID_STATUSES
 
 SLOT = ("sub_id", "tx_date", "status")
@@ -54,12 +55,7 @@ def stg_transactions(raw_transactions: DataFrame) -> DataFrame:
     all payments never lands whole in one task.
     """
     return (
-        valid_transactions(raw_transactions)
-        .groupBy(*SLOT)
-        .agg(
-            F.max(F.col("tx_id").isNull()).alias("_null_id"),
-            F.min("tx_id").alias("_min_id"),
-        )
+        slot_kept_ids(raw_transactions)
         .select(
             F.when(F.col("_null_id"), F.lit(None).cast("bigint"))
             .otherwise(F.col("_min_id"))
@@ -69,11 +65,32 @@ def stg_transactions(raw_transactions: DataFrame) -> DataFrame:
     )
 
 
+def slot_kept_ids(raw_transactions: DataFrame) -> DataFrame:
+    """Per valid-status slot, whether a NULL id is present and the lowest id."""
+    return valid_transactions(raw_transactions).groupBy(*SLOT).agg(
+        F.max(F.col("tx_id").isNull()).alias("_null_id"), F.min("tx_id").alias("_min_id")
+    )
+
+
+def drop_kept(id_counts: DataFrame, kept: DataFrame) -> DataFrame:
+    """From rows per (slot, tx_id) with their copies ``_n``, remove the one
+    copy each slot keeps; returns (tx_id, slot..., _n) with the copies left.
+
+    The slots are matched NULL-safely; a slot holding very many ids is split
+    at run time by adaptive skew-join handling."""
+    k = kept.select(*[F.col(c).alias(f"_k_{c}") for c in SLOT], "_null_id", "_min_id")
+    joined = id_counts.join(k, [id_counts[c].eqNullSafe(k[f"_k_{c}"]) for c in SLOT])
+    is_kept = F.when(F.col("_null_id"), F.col("tx_id").isNull()).otherwise(F.col("tx_id") == F.col("_min_id"))
+    return joined.select(*TX_COLUMNS, (F.col("_n") - F.when(is_kept, 1).otherwise(0)).alias("_n"))
+
+
 def duplicate_transactions(raw_transactions: DataFrame) -> DataFrame:
     """Every valid-status payment except the one its slot keeps.
 
-    A multiset difference (``EXCEPT ALL``): Spark plans it as a counted
-    aggregate over (slot, tx_id) followed by row replication, so repeated
-    rows collapse map-side and hot slots spread by ``tx_id``.
-    """
-    return valid_transactions(raw_transactions).exceptAll(stg_transactions(raw_transactions))
+    Copies are counted per (slot, tx_id) first (pre-aggregated in every
+    task), the kept copy is subtracted per slot, and the remaining copies
+    are generated in bounded chunks, so neither a slot with many ids nor a
+    payment repeated very many times is ever held by one task."""
+    valid = valid_transactions(raw_transactions)
+    id_counts = valid.groupBy(*TX_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    return replicate(drop_kept(id_counts, slot_kept_ids(raw_transactions)), "_n")

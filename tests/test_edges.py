@@ -240,3 +240,19 @@ def test_numbering_splits_long_runs_of_identical_rows(spark):
     assert sorted(by_key["a"]) == list(range(2, 27))
     assert sorted(by_key["b"]) == [27, 28, 29]
     assert sorted(by_key["c"]) == list(range(30, 37))
+
+
+def test_replicate_spreads_long_runs(spark):
+    from ledgerline.operators.replication import replicate
+    df = spark.createDataFrame([("a", 11), ("b", 3), ("c", 0), ("d", None)], "k string, n bigint")
+    rows = replicate(df, "n", chunk=4).collect()
+    assert sorted(r.k for r in rows) == ["a"] * 11 + ["b"] * 3
+
+
+def test_duplicates_of_one_heavily_repeated_payment(spark):
+    # One payment row repeated many times: all copies but one are duplicates.
+    layers = build(spark, subs=[(1, 1, "Monthly", "2024-01-01", None, "10")],
+                   txs=[(7, 1, "2024-01-05", "Success")] * 50 + [(3, 1, "2024-01-05", "Success")])
+    dup = sorted(r.record_id for r in quality.dq_duplicate_transaction(layers.raw.transactions).collect())
+    assert dup == [7] * 50
+    assert [r.tx_id for r in layers.stg_transactions.collect()] == [3]
