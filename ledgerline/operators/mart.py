@@ -26,22 +26,26 @@ def dm_sales_performance(
     grouped by the eleven subscription and customer attributes, with counts
     of successful, failed and refunded payments (0 when none).
 
-    Equivalent to grouping the three-way join at payment grain, but payments
-    are counted per sub_id first (see ``payment_counts``); each group's
-    count is then (subscription x customer rows in the group) x (fact
-    payments of its sub_id).  Repeated subscription or customer rows
-    multiply the counts exactly as the row-level join would.
+    Equivalent to grouping the three-way join at payment grain, but every
+    input is counted first: identical subscription rows and identical
+    customer rows collapse to one row with a count, and payments are counted
+    per sub_id (see ``payment_counts``).  Each group's count is then
+    (subscription rows) x (customer rows) x (fact payments of its sub_id),
+    so repeated rows multiply the counts exactly as the row-level join
+    would, without ever forming the repeated rows.
     """
-    customers = dim_customers.select(
+    customers = dim_customers.groupBy(
         "customer_id",
         F.col("company_name").alias("customer_name"),
         F.col("country").alias("customer_country"),
-    )
-    subs = fact_subscriptions.select(
+    ).agg(F.count(F.lit(1)).alias("_customer_rows"))
+    subs = fact_subscriptions.groupBy(
         "sub_id", "customer_id", "plan_type", "start_date", "end_date", "subscription_status",
         "subscription_duration_days", F.col("amount").alias("total_amount"), "monthly_revenue",
+    ).agg(F.count(F.lit(1)).alias("_sub_rows"))
+    groups = subs.join(customers, "customer_id").select(
+        *MART_KEYS, (F.col("_sub_rows") * F.col("_customer_rows")).alias("_pairs")
     )
-    groups = subs.join(customers, "customer_id").groupBy(*MART_KEYS).agg(F.count(F.lit(1)).alias("_pairs"))
     counts = fact_status_counts(stg_transactions, stg_subscriptions).select("sub_id", "succ", "fail", "refd")
     joined = groups.join(counts, "sub_id", "left")
 

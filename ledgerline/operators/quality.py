@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.numbering import number_rows
+from ledgerline.operators.replication import replicate
 from ledgerline.operators.staging import duplicate_transactions
 from ledgerline.schemas import (
     CHECK_DUPLICATE,
@@ -33,24 +34,39 @@ def dq_transaction_before_start(raw_transactions: DataFrame, raw_subscriptions:
     """One alert per (payment row, subscription row) pair with equal sub_id
     where the payment is dated strictly before the subscription starts.
 
-    Any status counts and nothing is deduplicated.  Only the three columns
-    the check needs are read; a subscription holding a large share of all
-    payments is split at run time by adaptive skew-join handling.
+    Any status counts and nothing is deduplicated.  Only the columns the
+    check needs are read, and identical payments and identical
+    (subscription, start) rows are counted before the join, whose matches
+    are then generated as copies in bounded chunks; a subscription holding
+    a large share of all payments is split at run time by adaptive
+    skew-join handling.
     """
-    payments = raw_transactions.where(F.col("tx_date").isNotNull()).select("tx_id", "sub_id", "tx_date")
-    starts = raw_subscriptions.where(F.col("start_date").isNotNull()).select("sub_id", "start_date")
-    return (
+    payments = raw_transactions.where(F.col("tx_date").isNotNull()).groupBy("tx_id", "sub_id", "tx_date").agg(
+        F.count(F.lit(1)).alias("_tx_rows")
+    )
+    return early_payment_alerts(payments, raw_subscriptions)
+
+
+def early_payment_alerts(payments: DataFrame, raw_subscriptions: DataFrame) -> DataFrame:
+    """Early-payment alerts from payments (tx_id, sub_id, tx_date) carrying
+    their number of identical copies in ``_tx_rows``; the payments may be a
+    stream, matched against the static subscriptions."""
+    starts = raw_subscriptions.where(F.col("start_date").isNotNull()).groupBy("sub_id", "start_date").agg(
+        F.count(F.lit(1)).alias("_sub_rows")
+    )
+    pairs = (
         payments.join(starts, "sub_id")
         .where(F.col("tx_date") < F.col("start_date"))
-        .select(
-            F.lit(CHECK_EARLY_PAYMENT).alias("check_name"),
-            F.lit("raw_transactions").alias("source_table"),
-            F.col("tx_id").alias("record_id"),
-            F.concat(
-                F.lit("tx_date ("), _text("tx_date"),
-                F.lit(") is before start_date ("), _text("start_date"), F.lit(")"),
-            ).alias("description"),
-        )
+        .select("tx_id", "tx_date", "start_date", (F.col("_tx_rows") * F.col("_sub_rows")).alias("_n"))
+    )
+    return replicate(pairs, "_n").select(
+        F.lit(CHECK_EARLY_PAYMENT).alias("check_name"),
+        F.lit("raw_transactions").alias("source_table"),
+        F.col("tx_id").alias("record_id"),
+        F.concat(
+            F.lit("tx_date ("), _text("tx_date"),
+            F.lit(") is before start_date ("), _text("start_date"), F.lit(")"),
+        ).alias("description"),
     )
 
 
