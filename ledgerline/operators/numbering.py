@@ -29,12 +29,22 @@ def number_rows(df: DataFrame, order_by: list[Column], id_col: str, start: int =
     """Return ``df`` with ``id_col`` = start, start+1, ... following
     ``order_by`` (all remaining columns break ties, so the ids are
     reproducible; identical rows receive consecutive ids)."""
-    checkpoint_root(df.sparkSession)
-    columns = df.columns
-    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
-    fixed = counted.orderBy(*order_by, *columns).checkpoint(eager=True)
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return number_counted_rows(counted, "_n", order_by, id_col, start, chunk)
+
+
+def number_counted_rows(
+    counted: DataFrame, count_col: str, order_by: list[Column], id_col: str, start: int = 1, chunk: int = CHUNK
+) -> DataFrame:
+    """Like ``number_rows`` for rows that stand for ``count_col`` identical
+    copies each; the copies are generated with consecutive ids.  Rows must
+    be distinct apart from their counts."""
+    checkpoint_root(counted.sparkSession)
+    columns = [c for c in counted.columns if c != count_col]
+    fixed = counted.where(F.col(count_col) > 0).orderBy(*order_by, *columns).checkpoint(eager=True)
     positioned = fixed.select(
-        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono")
+        *columns, F.col(count_col).alias("_n"),
+        F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono"),
     )
     totals = positioned.groupBy("_part").agg(F.sum("_n").alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -45,8 +55,5 @@ def number_rows(df: DataFrame, order_by: list[Column], id_col: str, start: int =
         (F.col("_offset") + F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + F.lit(start)).alias("_first"),
     )
     runs = chunk_runs(firsts, "_n", chunk)
-    return runs.select(
-        F.explode(F.sequence(F.col("_first") + F.col("_offset"), F.col("_first") + F.col("_offset") + F.col("_len") - 1))
-        .alias(id_col),
-        *columns,
-    )
+    first_id = F.col("_first") + F.col("_offset")
+    return runs.select(F.explode(F.sequence(first_id, first_id + F.col("_len") - 1)).alias(id_col), *columns)

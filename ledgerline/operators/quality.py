@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.numbering import number_rows
+from ledgerline.operators.numbering import number_counted_rows
 from ledgerline.operators.replication import replicate
-from ledgerline.operators.staging import duplicate_transactions
+from ledgerline.operators.staging import counted_duplicates, duplicate_transactions
 from ledgerline.schemas import (
     CHECK_DUPLICATE,
     CHECK_EARLY_PAYMENT,
@@ -41,25 +41,23 @@ def dq_transaction_before_start(raw_transactions: DataFrame, raw_subscriptions:
     a large share of all payments is split at run time by adaptive
     skew-join handling.
     """
-    payments = raw_transactions.where(F.col("tx_date").isNotNull()).groupBy("tx_id", "sub_id", "tx_date").agg(
-        F.count(F.lit(1)).alias("_tx_rows")
-    )
-    return early_payment_alerts(payments, raw_subscriptions)
+    return early_payment_alerts(_counted_payments(raw_transactions), raw_subscriptions)
 
 
 def early_payment_alerts(payments: DataFrame, raw_subscriptions: DataFrame) -> DataFrame:
     """Early-payment alerts from payments (tx_id, sub_id, tx_date) carrying
     their number of identical copies in ``_tx_rows``; the payments may be a
     stream, matched against the static subscriptions."""
+    return replicate(counted_early_payment_alerts(payments, raw_subscriptions), "_n")
+
+
+def counted_early_payment_alerts(payments: DataFrame, raw_subscriptions: DataFrame) -> DataFrame:
+    """Early-payment alert rows with their number of copies ``_n``."""
     starts = raw_subscriptions.where(F.col("start_date").isNotNull()).groupBy("sub_id", "start_date").agg(
         F.count(F.lit(1)).alias("_sub_rows")
     )
-    pairs = (
-        payments.join(starts, "sub_id")
-        .where(F.col("tx_date") < F.col("start_date"))
-        .select("tx_id", "tx_date", "start_date", (F.col("_tx_rows") * F.col("_sub_rows")).alias("_n"))
-    )
-    return replicate(pairs, "_n").select(
+    pairs = payments.join(starts, "sub_id").where(F.col("tx_date") < F.col("start_date"))
+    return pairs.select(
         F.lit(CHECK_EARLY_PAYMENT).alias("check_name"),
         F.lit("raw_transactions").alias("source_table"),
         F.col("tx_id").alias("record_id"),
@@ -67,6 +65,13 @@ def early_payment_alerts(payments: DataFrame, raw_subscriptions: DataFrame) -> D
             F.lit("tx_date ("), _text("tx_date"),
             F.lit(") is before start_date ("), _text("start_date"), F.lit(")"),
         ).alias("description"),
+        (F.col("_tx_rows") * F.col("_sub_rows")).alias("_n"),
+    )
+
+
+def _counted_payments(raw_transactions: DataFrame) -> DataFrame:
+    return raw_transactions.where(F.col("tx_date").isNotNull()).groupBy("tx_id", "sub_id", "tx_date").agg(
+        F.count(F.lit(1)).alias("_tx_rows")
     )
 
 
@@ -89,7 +94,9 @@ def dq_end_before_start(raw_subscriptions: DataFrame) -> DataFrame:
 
 def duplicate_alerts(duplicates: DataFrame) -> DataFrame:
     """Alert rows for duplicate payments; the description is NULL when the
-    subscription or date is NULL (``concat`` propagates NULL)."""
+    subscription or date is NULL (``concat`` propagates NULL).  A ``_n``
+    column of copy counts, if present, is carried along."""
+    extra = ["_n"] if "_n" in duplicates.columns else []
     return duplicates.select(
         F.lit(CHECK_DUPLICATE).alias("check_name"),
         F.lit("raw_transactions").alias("source_table"),
@@ -99,6 +106,7 @@ def duplicate_alerts(duplicates: DataFrame) -> DataFrame:
             F.lit(", date="), _text("tx_date"),
             F.lit(", status="), F.col("status"), F.lit(")"),
         ).alias("description"),
+        *extra,
     )
 
 
@@ -107,18 +115,24 @@ def dq_duplicate_transaction(raw_transactions: DataFrame) -> DataFrame:
     return duplicate_alerts(duplicate_transactions(raw_transactions))
 
 
-def unnumbered_alerts(raw_transactions: DataFrame, raw_subscriptions: DataFrame) -> DataFrame:
-    """All alerts of the three checks with a ``check_rank`` in numbering order."""
+def counted_alerts(raw_transactions: DataFrame, raw_subscriptions: DataFrame) -> DataFrame:
+    """Distinct alert rows of the three checks with their number of copies
+    ``_n`` and a ``check_rank`` in numbering order.  Copies are never
+    generated here: repeated payments and subscription rows stay counted."""
+    end_before_start = dq_end_before_start(raw_subscriptions).groupBy(*ALERT_COLUMNS).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    duplicates = duplicate_alerts(counted_duplicates(raw_transactions))
     checks = (
-        dq_transaction_before_start(raw_transactions, raw_subscriptions),
-        dq_end_before_start(raw_subscriptions),
-        dq_duplicate_transaction(raw_transactions),
+        counted_early_payment_alerts(_counted_payments(raw_transactions), raw_subscriptions),
+        end_before_start,
+        duplicates,
     )
     out = None
     for rank, frame in enumerate(checks, start=1):
-        ranked = frame.withColumn("check_rank", F.lit(rank))
+        ranked = frame.select(*ALERT_COLUMNS, "_n", F.lit(rank).alias("check_rank"))
         out = ranked if out is None else out.unionByName(ranked)
-    return out
+    return out.groupBy("check_rank", *ALERT_COLUMNS).agg(F.sum("_n").alias("_n"))
 
 
 def dq_alerts(raw_transactions: DataFrame, raw_subscriptions: DataFrame) -> DataFrame:
@@ -126,9 +140,9 @@ def dq_alerts(raw_transactions: DataFrame, raw_subscriptions: DataFrame) -> Data
     check order.  Inside a block ids follow (record_id, description), NULLs
     first, so a rebuild from the same raw tables reproduces every id; see
     ``numbering`` for how this avoids a single-task numbering pass."""
-    alerts = unnumbered_alerts(raw_transactions, raw_subscriptions)
-    numbered = number_rows(
-        alerts,
+    numbered = number_counted_rows(
+        counted_alerts(raw_transactions, raw_subscriptions),
+        "_n",
         [F.col("check_rank").asc(), F.col("record_id").asc_nulls_first(), F.col("description").asc_nulls_first()],
         "alert_id",
     )
@@ -138,9 +152,9 @@ def dq_alerts(raw_transactions: DataFrame, raw_subscriptions: DataFrame) -> Data
 def dq_alert_summary(raw_transactions: DataFrame, raw_subscriptions: DataFrame) -> DataFrame:
     """Alerts and distinct flagged records per check; all three checks appear,
     with zeros when a check raises nothing."""
-    alerts = unnumbered_alerts(raw_transactions, raw_subscriptions)
+    alerts = counted_alerts(raw_transactions, raw_subscriptions)
     spark: SparkSession = alerts.sparkSession
-    per_record = alerts.groupBy("check_name", "record_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_record = alerts.groupBy("check_name", "record_id").agg(F.sum("_n").alias("_n"))
     summary = per_record.groupBy("check_name").agg(
         F.sum("_n").alias("alert_count"),
         F.count("record_id").alias("distinct_records"),
@@ -223,5 +237,5 @@ __all__ = [
     "dq_orphan_transactions",
     "dq_transaction_before_start",
     "staging_rejects",
-    "unnumbered_alerts",
+    "counted_alerts",
 ]

@@ -91,6 +91,12 @@ def duplicate_transactions(raw_transactions: DataFrame) -> DataFrame:
     task), the kept copy is subtracted per slot, and the remaining copies
     are generated in bounded chunks, so neither a slot with many ids nor a
     payment repeated very many times is ever held by one task."""
+    return replicate(counted_duplicates(raw_transactions), "_n")
+
+
+def counted_duplicates(raw_transactions: DataFrame) -> DataFrame:
+    """Duplicate payments as distinct rows with their number of copies
+    ``_n`` (rows with no copies left are dropped)."""
     valid = valid_transactions(raw_transactions)
     id_counts = valid.groupBy(*TX_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    return replicate(drop_kept(id_counts, slot_kept_ids(raw_transactions)), "_n")
+    return drop_kept(id_counts, slot_kept_ids(raw_transactions)).where(F.col("_n") > 0)
