@@ -19,7 +19,6 @@ from ledgerline.operators import (
     lifecycle,
     ltv,
     mart,
-    model,
     payments,
     predictive,
     profiling,
@@ -27,7 +26,6 @@ from ledgerline.operators import (
     retention,
     revenue,
     sketches,
-    staging,
 )
 from ledgerline.plans import warehouse
 from ledgerline.plans.layers import Layers
