@@ -19,6 +19,10 @@ QUANTILE_ACCURACY = 10_000
 # Subscriptions holding at least this share of all payment rows are heavy.
 HEAVY_SHARE = 0.01
 
+# Support of the frequent-items summary: below the heavy share, so that no
+# heavy subscription can be missing from the candidates.
+CANDIDATE_SUPPORT = 0.005
+
 
 def approx_paying_customers_by_month(stg_transactions: DataFrame, stg_subscriptions: DataFrame) -> DataFrame:
     """Estimated distinct paying customers per payment month."""
@@ -67,13 +71,19 @@ def approx_heavy_subscriptions(raw_transactions: DataFrame) -> DataFrame:
     """Subscriptions carrying at least 1% of all payment rows with a
     subscription id, with their row counts and share.
 
-    Counts are exact: a per-task partial count per sub_id is already a
-    mergeable frequency summary, and its shuffle is one row per subscription
-    per task.  The total is one scalar aggregate of the same counts."""
-    counts = raw_transactions.where(F.col("sub_id").isNotNull()).groupBy("sub_id").agg(
+    One pass builds a frequent-items summary (``DataFrame.stat.freqItems``,
+    a mergeable counter sketch of bounded size): every id above the
+    candidate support is in it, possibly with a few others.  Only the
+    candidates, at most ``1 / CANDIDATE_SUPPORT`` ids, are then counted
+    exactly, through a broadcast of that bounded list; no per-id shuffle of
+    all subscriptions happens."""
+    ids = raw_transactions.where(F.col("sub_id").isNotNull()).select("sub_id")
+    summary = ids.stat.freqItems(["sub_id"], support=CANDIDATE_SUPPORT)
+    candidates = summary.select(F.explode("sub_id_freqItems").alias("sub_id"))
+    counts = ids.join(F.broadcast(candidates), "sub_id").groupBy("sub_id").agg(
         F.count(F.lit(1)).alias("estimated_rows")
     )
-    total = raw_transactions.where(F.col("sub_id").isNotNull()).count()
+    total = ids.count()
     return counts.where(F.col("estimated_rows") >= F.lit(total * HEAVY_SHARE)).select(
         "sub_id", "estimated_rows", (F.col("estimated_rows") / F.lit(max(total, 1))).cast("double").alias("share")
     )
