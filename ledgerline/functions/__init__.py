@@ -5,6 +5,7 @@ from ledgerline.functions.dates import (
     month_index,
     month_label,
     month_start,
+    utc_date,
 )
 from ledgerline.functions.money import money_minus, money_times, monthly_revenue
 from ledgerline.functions.text import normalize_name, strip_space
@@ -19,4 +20,5 @@ __all__ = [
     "monthly_revenue",
     "normalize_name",
     "strip_space",
+    "utc_date",
 ]

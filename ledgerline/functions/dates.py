@@ -33,3 +33,8 @@ def date_of_month_index(col) -> Column:
     """First day of the month with the given integer month number."""
     c = _c(col)
     return F.make_date(F.floor(c / 12).cast("int"), (c % 12 + 1).cast("int"), F.lit(1))
+
+
+def utc_date(col) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_c(col)) / 86400).cast("int"))

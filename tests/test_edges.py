@@ -256,3 +256,17 @@ def test_duplicates_of_one_heavily_repeated_payment(spark):
     dup = sorted(r.record_id for r in quality.dq_duplicate_transaction(layers.raw.transactions).collect())
     assert dup == [7] * 50
     assert [r.tx_id for r in layers.stg_transactions.collect()] == [3]
+
+
+def test_export_dates_are_utc_whatever_the_session_zone(spark):
+    import datetime as _dt
+    from ledgerline.operators.corrections import update_lag_by_month
+    rows = [(1, 1, D("2024-01-31"), "Success", _dt.datetime(2024, 2, 1, 23, 30, tzinfo=_dt.timezone.utc))]
+    feed = spark.createDataFrame(rows, "tx_id bigint, sub_id bigint, tx_date date, status string, exported_at timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        got = [(r.export_month, r.max_lag_days) for r in update_lag_by_month(feed).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [(D("2024-02-01"), 1)]
