@@ -191,9 +191,12 @@ def signup_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_360(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Profile, subscriptions, current MRR, LTV and payment problems per customer."""
     layers = _layers(spark, source_dir, as_of)
+    current = revenue.customer_mrr_in_month(
+        layers.fact_subscriptions, layers.raw.transactions, layers.as_of, layers.as_of
+    )
     return mart.customer_360(
         layers.dim_customers, layers.fact_subscriptions, layers.stg_transactions, layers.stg_subscriptions,
-        layers.customer_mrr_by_month, layers.customer_ltv_summary, layers.as_of,
+        current, layers.customer_ltv_summary,
     )
 
 

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import month_start
 from ledgerline.operators.payment_counts import fact_status_counts
 from ledgerline.schemas import MONEY
 
@@ -65,13 +64,13 @@ def customer_360(
     fact_subscriptions: DataFrame,
     stg_transactions: DataFrame,
     stg_subscriptions: DataFrame,
-    customer_mrr: DataFrame,
+    current_mrr: DataFrame,
     ltv_summary: DataFrame,
-    as_of,
 ) -> DataFrame:
     """One row per customer id of the dimension: smallest name and country,
-    name variants, subscription counts, MRR in the month of ``as_of``, LTV
-    and failed and refunded fact payments.  Every input is first reduced to
+    name variants, subscription counts, current MRR (``current_mrr``: one
+    row per customer with its ``mrr``), LTV and failed and refunded fact
+    payments.  Every input is first reduced to
     one row per customer, so the final joins are one-to-one."""
     profile = dim_customers.groupBy("customer_id").agg(
         F.min("company_name").alias("company_name"),
@@ -82,9 +81,7 @@ def customer_360(
         F.count(F.lit(1)).alias("subscriptions"),
         F.count_if(F.col("end_date").isNull()).alias("active_subscriptions"),
     )
-    current = customer_mrr.where(F.col("report_month") == month_start(F.lit(as_of))).select(
-        "customer_id", F.col("mrr").alias("current_mrr")
-    )
+    current = current_mrr.select("customer_id", F.col("mrr").alias("current_mrr"))
     problems = (
         fact_status_counts(stg_transactions, stg_subscriptions, sub_keys=("customer_id",))
         .groupBy("customer_id")

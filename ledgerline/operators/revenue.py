@@ -134,6 +134,17 @@ def customer_mrr_by_month(fact_subscriptions: DataFrame, payments: DataFrame, as
     return months.select("customer_id", "report_month", "mrr", F.col("credits").alias("subscriptions"))
 
 
+def customer_mrr_in_month(fact_subscriptions: DataFrame, payments: DataFrame, as_of: _dt.date, month: _dt.date) -> DataFrame:
+    """MRR per customer in the single month containing ``month``: the summed
+    revenue of paid subscription rows whose span covers it (NULL if every
+    such revenue is NULL).  Filters spans instead of expanding them."""
+    spans = credit_spans(paid_subscriptions(fact_subscriptions, payments), as_of, ["customer_id"])
+    target = month_index(F.lit(month))
+    return spans.where((F.col("_first") <= target) & (target <= F.col("_last"))).groupBy("customer_id").agg(
+        F.sum("_rev").cast(MONEY).alias("mrr")
+    )
+
+
 def customer_countries(dim_customers: DataFrame) -> DataFrame:
     """One country per customer id: the smallest non-null stripped country
     among its dimension rows (binary order), NULL when it has none."""
