@@ -12,8 +12,10 @@ and ``monotonically_increasing_id`` leaves gaps.  Instead:
 3. each row's first id is its partition's offset (from one total per
    partition, a table bounded by the partition count) plus the counts of
    the rows before it in its partition;
-4. each row expands into its run of ids, cut into chunks that are spread
-   over tasks before they are generated (see ``replication``).
+4. each row expands into its run of ids; when some run is longer than
+   ``chunk`` (read from the checkpointed counts), runs are cut into chunks
+   that are spread over tasks before they are generated (see
+   ``replication``).
 """
 
 from __future__ import annotations
@@ -54,6 +56,11 @@ def number_counted_rows(
         *columns, "_n",
         (F.col("_offset") + F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + F.lit(start)).alias("_first"),
     )
+    longest = fixed.agg(F.max(count_col)).first()[0] or 0
+    if longest <= chunk:
+        # Every run fits in one chunk: generate the ids where the rows are.
+        end = F.col("_first") + F.col("_n") - 1
+        return firsts.select(F.explode(F.sequence(F.col("_first"), end)).alias(id_col), *columns)
     runs = chunk_runs(firsts, "_n", chunk)
     first_id = F.col("_first") + F.col("_offset")
     return runs.select(F.explode(F.sequence(first_id, first_id + F.col("_len") - 1)).alias(id_col), *columns)
