@@ -118,3 +118,62 @@ def test_against_brute_force(spark, seed):
     assert len(ids) == sum(early.values()) + sum(dups.values()) + sum(
         1 for s in subs if s[3] is not None and s[4] is not None and s[4] < s[3]
     )
+
+
+@pytest.mark.parametrize("seed", range(6, 10))
+def test_mart_and_ltv_against_brute_force(spark, seed):
+    _, subs, txs = _tables(seed)
+    rng = random.Random(seed)
+    day0 = dt.date(2024, 1, 1)
+    customers = []
+    for i in range(1, 6):
+        names = [f"Customer {i}"] + ([f"Customer {i} Ltd"] if rng.random() < 0.3 else [])
+        for name in names:
+            customers.extend([(i, name, rng.choice(["US", "DE", None]), day0)] * rng.choice([1, 1, 2]))
+    raw = RawExports(
+        customers=spark.createDataFrame(customers, RAW_CUSTOMERS),
+        subscriptions=spark.createDataFrame(subs, RAW_SUBSCRIPTIONS),
+        transactions=spark.createDataFrame(txs, RAW_TRANSACTIONS),
+    )
+    layers = Layers(raw, AS_OF)
+    kept, _ = _stg(txs)
+    stg_subs = [s for s in subs if s[0] is not None and s[1] is not None and s[2] in ("Monthly", "Annual")]
+    facts = [t + (s[1], s[3], s[2]) for t in kept for s in stg_subs if t[1] is not None and t[1] == s[0]]
+
+    mart = Counter()
+    for s in stg_subs:
+        for c in customers:
+            if c[0] != s[1]:
+                continue
+            key = (s[0], s[1], c[1], c[2], s[2], s[3], s[4], s[5])
+            matches = [f for f in facts if f[1] == s[0]]
+            mart[key + ("S",)] += sum(1 for f in matches if f[3] == "Success")
+            mart[key + ("F",)] += sum(1 for f in matches if f[3] == "Failed")
+            mart[key + ("R",)] += sum(1 for f in matches if f[3] == "Refunded")
+    got = Counter()
+    for r in layers.dm_sales_performance.collect():
+        key = (r.sub_id, r.customer_id, r.customer_name, r.customer_country, r.plan_type, r.start_date,
+               r.end_date, r.total_amount)
+        got[key + ("S",)] += r.successful_payments
+        got[key + ("F",)] += r.failed_payments
+        got[key + ("R",)] += r.refunded_payments
+    assert +got == +mart
+
+    revenue = defaultdict(list)
+    for f in facts:
+        if f[3] != "Success":
+            continue
+        for s in stg_subs:
+            if s[0] != f[1]:
+                continue
+            for c in customers:
+                if c[0] == f[4]:
+                    month = dt.date(f[2].year, f[2].month, 1) if f[2] else None
+                    revenue[(c[0], c[1], month)].append(_monthly_revenue(s[2], s[5]))
+    expected = {}
+    for key, values in revenue.items():
+        present = [v for v in values if v is not None]
+        expected[key] = sum(present, Decimal(0)) if present else None
+    got_ltv = {(r.customer_id, r.company_name, r.spend_month): r.revenue_this_month
+               for r in layers.cumulative_ltv_by_customer.collect()}
+    assert got_ltv == expected
