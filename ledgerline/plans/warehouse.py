@@ -119,21 +119,22 @@ def build_warehouse(wh: Warehouse, as_of: _dt.date) -> DataFrame:
         "dq_alerts": lambda: wh.write(quality.dq_alerts(raw_t, raw_s), "dq_alerts"),
     })
     stg_c, stg_s, stg_t = (wh.read(n) for n in STAGED)
+    # The mart derives the subscription fact from the saved staging tables
+    # itself, so it is built alongside the star schema, not after it.
     run_together({
         "dim_customers": lambda: wh.write(model.dim_customers(stg_c), "dim_customers"),
         "dim_plans": lambda: wh.write(model.dim_plans(wh.spark), "dim_plans"),
         "fact_subscriptions": lambda: wh.write(model.fact_subscriptions(stg_s, as_of), "fact_subscriptions"),
         "fact_transactions": lambda: wh.write(model.fact_transactions(stg_t, stg_s), "fact_transactions"),
-    })
-    views = publish_report_views(wh, as_of)
-    tasks = {
         "dm_sales_performance": lambda: wh.write(
-            mart.dm_sales_performance(wh.read("fact_subscriptions"), wh.read("dim_customers"), stg_t, stg_s),
+            mart.dm_sales_performance(
+                model.fact_subscriptions(stg_s, as_of), model.dim_customers(stg_c), stg_t, stg_s
+            ),
             "dm_sales_performance",
         ),
-    }
-    tasks.update({name: (lambda n=name: views[n].count()) for name in VIEWS})
-    done = run_together(tasks)
+    })
+    views = publish_report_views(wh, as_of)
+    done = run_together({name: (lambda n=name: views[n].count()) for name in VIEWS})
     counts = run_together({name: (lambda n=name: wh.count(n)) for name in STAGED + MODELLED})
     rows = [(name, counts[name]) for name in STAGED + MODELLED] + [(name, done[name]) for name in VIEWS]
     return _counts(wh.spark, "relation", rows)

@@ -40,6 +40,7 @@ def alerts(layers):
 
 
 def test_names_are_stripped_of_unicode_space(spark):
+    # Made-up names, padded with assorted white space for the test.
     layers = build(spark, customers=[
         (1, " \tAcme Corp　", " US\n", None),
         (2, "   ", None, None),
