@@ -415,10 +415,11 @@ def incremental_warehouse_refresh(spark: SparkSession, source_dir: str, as_of=No
 
 def mrr_snapshots(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """MRR history on every month end from January 2024 to the reporting date."""
-    wh = _fresh_warehouse(spark, source_dir)
-    day = resolve_as_of(spark, as_of)
-    warehouse.build_warehouse(wh, day)
-    return warehouse.write_mrr_snapshots(wh, warehouse.month_ends(SNAPSHOTS_FROM, day))
+    layers = _layers(spark, source_dir, as_of)
+    dates = warehouse.month_ends(SNAPSHOTS_FROM, layers.as_of)
+    return warehouse.write_snapshot_history(
+        layers.fact_subscriptions, layers.raw.transactions, dates, scratch_path(spark, "mrr-snapshots")
+    )
 
 
 # streaming: each job streams the exports under source_dir to completion

@@ -206,17 +206,27 @@ def month_ends(first: _dt.date, last: _dt.date) -> list[_dt.date]:
 
 
 def write_mrr_snapshots(wh: Warehouse, snapshot_dates: Sequence[_dt.date], name: str = "mrr_snapshots") -> DataFrame:
-    """Append MRR as read on each snapshot date to a history table
-    partitioned by snapshot date.  Dynamic partition overwrite replaces only
-    the dates being written; other snapshots stay untouched."""
-    snaps = revenue.mrr_snapshots(wh.read("fact_subscriptions"), wh.read("fact_transactions"), snapshot_dates)
+    """Add MRR as read on each snapshot date to the warehouse's history
+    table (see ``write_snapshot_history``)."""
+    return write_snapshot_history(
+        wh.read("fact_subscriptions"), wh.read("fact_transactions"), snapshot_dates, wh.path(name)
+    )
+
+
+def write_snapshot_history(fact_subscriptions: DataFrame, payments: DataFrame,
+                           snapshot_dates: Sequence[_dt.date], path: str) -> DataFrame:
+    """Write MRR as read on each snapshot date to a history table at
+    ``path``, partitioned by snapshot date.  Dynamic partition overwrite
+    replaces only the dates being written; other snapshots stay untouched.
+    Returns the whole history as read back."""
+    snaps = revenue.mrr_snapshots(fact_subscriptions, payments, snapshot_dates)
     (
         snaps.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date")
-        .parquet(wh.path(name))
+        .parquet(path)
     )
-    history = wh.spark.read.parquet(wh.path(name))
+    history = fact_subscriptions.sparkSession.read.parquet(path)
     return history.select(
         F.col("snapshot_date").cast("date").alias("snapshot_date"), "report_month", "month_label", "mrr"
     )

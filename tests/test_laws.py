@@ -121,3 +121,12 @@ def test_top_customers_follow_summary(layers):
     ranked = sorted((r for r in layers.customer_ltv_summary.collect() if r.ltv is not None),
                     key=lambda r: (-r.ltv, r.customer_id))[:100]
     assert [(r.rank_no, r.customer_id) for r in top] == [(i + 1, r.customer_id) for i, r in enumerate(ranked)]
+
+
+def test_each_snapshot_equals_mrr_read_on_its_date(layers):
+    dates = [dt.date(2024, 3, 31), dt.date(2025, 6, 30)]
+    snaps = revenue.mrr_snapshots(layers.fact_subscriptions, layers.raw.transactions, dates).collect()
+    for day in dates:
+        got = [(r.report_month, r.month_label, r.mrr) for r in snaps if r.snapshot_date == day]
+        plain = revenue.mrr_by_month(layers.fact_subscriptions, layers.raw.transactions, day).collect()
+        assert normalize(got) == normalize(plain)
