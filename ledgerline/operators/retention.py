@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import date_of_month_index, month_index
@@ -48,12 +48,13 @@ def _with_previous(values: DataFrame) -> DataFrame:
     )
 
 
-def _calendar(values: DataFrame, first_offset: int = 0) -> DataFrame:
-    """Every month index from the first month (+ offset) to the month after
-    the last, capped at 9999-12: at most ~120,000 rows."""
-    bounds = values.agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
+def _calendar(monthly: DataFrame, first_offset: int = 0) -> DataFrame:
+    """Every month index from the first month of ``monthly`` (+ offset) to
+    its last, capped at 9999-12: at most ~120,000 rows, computed from the
+    per-month result, which is itself bounded by the calendar."""
+    bounds = monthly.agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
     return bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence(F.col("lo") + first_offset, F.least(F.col("hi") + 1, F.lit(LAST_MONTH)))).alias("m")
+        F.explode(F.sequence(F.col("lo") + first_offset, F.least(F.col("hi"), F.lit(LAST_MONTH)))).alias("m")
     )
 
 
@@ -65,18 +66,22 @@ def mrr_movements(customer_mrr: DataFrame) -> DataFrame:
     """Monthly MRR bridge across customers: new, reactivated, expansion,
     contraction and churned MRR, plus the month's total.  For every month,
     total(m) - total(m-1) = new + reactivation + expansion - contraction - churned."""
-    values = customer_values(customer_mrr)
-    pairs = _with_previous(values).join(_first_nonzero(values), "customer_id", "left")
+    pairs = _with_previous(customer_values(customer_mrr))
+    # Whether the customer had a non-zero month before this one: a window
+    # per customer over at most two rows per calendar month.
+    earlier = Window.partitionBy("customer_id").orderBy("m").rowsBetween(Window.unboundedPreceding, -1)
+    seen = pairs.withColumn("_seen", F.max((F.col("v") != 0).cast("int")).over(earlier) == 1)
     v, p = F.col("v"), F.col("p")
     moved = v != 0
     was = p != 0
+    returning = F.coalesce(F.col("_seen"), F.lit(False))
 
     def part(cond, amount):
         return F.sum(F.when(cond, amount).otherwise(_zero())).cast(MONEY)
 
-    monthly = pairs.groupBy("m").agg(
-        part(~was & moved & (F.col("first_m") >= F.col("m")), v).alias("new_mrr"),
-        part(~was & moved & (F.col("first_m") < F.col("m")), v).alias("reactivation_mrr"),
+    monthly = seen.groupBy("m").agg(
+        part(~was & moved & ~returning, v).alias("new_mrr"),
+        part(~was & moved & returning, v).alias("reactivation_mrr"),
         part(was & moved & (v > p), money_minus(v, p)).alias("expansion_mrr"),
         part(was & moved & (v < p), money_minus(p, v)).alias("contraction_mrr"),
         part(was & ~moved, p).alias("churned_mrr"),
@@ -84,7 +89,7 @@ def mrr_movements(customer_mrr: DataFrame) -> DataFrame:
     )
     cols = ["new_mrr", "reactivation_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr", "total_mrr"]
     return (
-        F.broadcast(_calendar(values))
+        F.broadcast(_calendar(monthly))
         .join(monthly, "m", "left")
         .select(
             date_of_month_index("m").alias("report_month"),
@@ -97,14 +102,13 @@ def mrr_movements(customer_mrr: DataFrame) -> DataFrame:
 def customer_churn_by_month(customer_mrr: DataFrame) -> DataFrame:
     """Logo churn: customers with MRR last month, those without MRR this
     month, and the churn rate (NULL when nobody had MRR last month)."""
-    values = customer_values(customer_mrr)
-    pairs = _with_previous(values)
+    pairs = _with_previous(customer_values(customer_mrr))
     monthly = pairs.groupBy("m").agg(
         F.count_if(F.col("p") != 0).alias("customers_at_start"),
         F.count_if((F.col("p") != 0) & (F.col("v") == 0)).alias("churned_customers"),
     )
     return (
-        F.broadcast(_calendar(values, first_offset=1))
+        F.broadcast(_calendar(monthly, first_offset=1))
         .join(monthly, "m", "left")
         .select(
             date_of_month_index("m").alias("report_month"),
