@@ -31,7 +31,7 @@ ORDER = 5
 #: Contexts of this many bytes decide the part of the trie; shorter ones are everywhere.
 SHARED = 3
 #: Bytes of text in a block, about.
-BLOCK = 12 << 20
+BLOCK = 4 << 20
 #: A text's last symbol, and what stands before its first.
 END = b"\n"
 #: The end of a text among word hashes.
