@@ -4,8 +4,8 @@ Each line is the set of its words, rarest first.  Two lines of Jaccard similarit
 ``SIMILARITY`` share a word among the first few of each (the prefix filter), so lines
 meet by those words.  A pair then has to pass a length filter, a positional filter
 (the words behind the shared one must suffice) and a parity bitmap whose differing
-bits cannot outnumber the differing words.  Whoever has such a partner returns with
-all its words, and only then is the similarity computed, exactly.
+bits cannot outnumber the differing words.  Lines that such pairs connect then meet
+with all their words, each once, and only then is the similarity computed, exactly.
 
 Rarity comes from the words of all documents, counted in a table of fixed size.
 Lines that share an entry there are ordered less well, not wrongly: any order that all
@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.text import ALPHANUMERIC, mix, slices, word_hashes, words
-from ledgerline.llm.tiles import TILE, tiles
+from ledgerline.llm.tiles import TILE, spanning_pairs, tiles
+from ledgerline.operators.components import connected_components
 from ledgerline.session import scratch_path
 
 SIMILARITY = 0.8
@@ -87,26 +88,23 @@ def _rarity(documents: DataFrame) -> np.ndarray:
 
 
 def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lines that have a partner which passes all filters, by their ``kind``."""
+    """Links that connect the lines whose pairs pass all filters."""
     table = pa.Table.from_batches(batches)
     if not table.num_rows:
         return
     tile = table["tile"].to_numpy()
     order = np.argsort(tile, kind="stable")
     tile, kind, n, rest, bitmap = (table[c].to_numpy()[order] for c in ("tile", "kind", "n", "rest", "bitmap"))
-    bitmap, has = bitmap.view(np.uint64), np.zeros(len(tile), dtype=bool)
-    left, step = np.arange(len(tile) - 1), 1
-    while len(left := left[: np.searchsorted(left, len(tile) - step)]):
-        left = left[tile[left] == tile[left + step]]
-        a = left[~(has[left] & has[left + step])]
-        b = a + step
+    bitmap = bitmap.view(np.uint64)
+
+    def linked(a, b):
         shared = overlap(n[a], n[b])
-        fit = (kind[a] != kind[b]) & (np.minimum(n[a], n[b]) >= SIMILARITY * np.maximum(n[a], n[b]) - 1e-9)
-        fit &= 1 + np.minimum(rest[a], rest[b]) >= shared
-        fit &= np.bitwise_count(bitmap[a] ^ bitmap[b]) <= n[a] + n[b] - 2 * shared
-        has[a[fit]] = has[b[fit]] = True
-        step += 1
-    yield pa.RecordBatch.from_arrays([pa.array(np.unique(kind[has]))], names=["kind"])
+        fit = (np.minimum(n[a], n[b]) >= SIMILARITY * np.maximum(n[a], n[b]) - 1e-9) & (1 + np.minimum(rest[a], rest[b]) >= shared)
+        return fit & (np.bitwise_count(bitmap[a] ^ bitmap[b]) <= n[a] + n[b] - 2 * shared)
+
+    pairs = kind[spanning_pairs(tile, linked)]
+    pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+    yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
 
 def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,33 +175,32 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
                     taken = n
                 at = pa.array(row + first)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(at), batch["key"].take(at), *map(pa.array, (line, kind, n, bitmap)), _list(pa.array(numbers.view(np.int64)), taken)],
+                    [batch["doc_id"].take(at), batch["key"].take(at), *map(pa.array, (line, kind, n.astype(np.int32), bitmap)), _list(pa.array(numbers.view(np.int64)), taken)],
                     names=["doc_id", "key", "line", "kind", "n", "bitmap", "words"],
                 )
 
-    columns = f"{doc_id}, key long, line long, kind long, n long, bitmap long, words array<long>"
+    columns = f"{doc_id}, key long, line long, kind long, n int, bitmap long, words array<long>"
     folder = scratch_path(spark, "lines")
-    keyed.mapInArrow(scan, columns).write.parquet(folder)
+    keyed.mapInArrow(scan, columns).write.option("compression", "zstd").parquet(folder)
     lines = spark.read.parquet(folder)
     frequent = F.shiftright("word", HASH_BITS) >= int(2 * np.log2(TILE))
     met = lines.select("kind", "n", "bitmap", F.posexplode("words").alias("place", "word"))
-    met = met.select("kind", "n", "bitmap", (F.col("n") - F.col("place") - 1).alias("rest"), "word")
-    candidates = tiles(met, "word", "kind", frequent).drop("word").repartition("tile").mapInArrow(_partners, "kind long").distinct().checkpoint()
+    met = met.select("kind", "n", "bitmap", (F.col("n") - F.col("place") - 1).cast("int").alias("rest"), "word")
+    links = tiles(met, "word", "kind", frequent).drop("word").repartition("tile").mapInArrow(_partners, "a long, b long")
+    groups = connected_components(links, "a", "b").withColumnRenamed("node", "kind")
 
-    # The documents that hold those lines, as marks in a table of fixed size.
+    # The documents where those lines come first, as marks in a table of fixed size.
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "line")
     kinds = lines.groupBy("kind").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
-    sources = candidates.join(kinds, "kind").select(F.pmod("first.key", F.lit(MARKED)).alias("mark"))
-    pages = sources.groupBy(F.shiftright("mark", 15).alias("page")).agg(F.bitmap_construct_agg(F.col("mark").bitwiseAND(32767)).alias("bits"))
+    sources = groups.join(kinds, "kind").select("component", F.col("first.key").alias("key"), F.col("first.line").alias("line")).checkpoint()
+    mark = F.pmod("key", F.lit(MARKED))
+    pages = sources.groupBy(F.shiftright(mark, 15).alias("page")).agg(F.bitmap_construct_agg(mark.bitwiseAND(32767)).alias("bits"))
     marks = np.zeros(MARKED // 8, dtype=np.uint8)
     for page, bits in pages.collect():
         marks[page * 4096 : (page + 1) * 4096] = np.frombuffer(bits, dtype=np.uint8)
     marked = spark.sparkContext.broadcast(np.unpackbits(marks, bitorder="little").astype(bool))
-    whole = keyed.mapInArrow(lambda batches: scan(batches, marked), columns).join(candidates, "kind", "left_semi")
-    whole = whole.groupBy("kind").agg(F.min(F.struct(place.alias("first"), "n", "bitmap", "words")).alias("x")).select("kind", "x.*")
-    prefix = (F.col("n") - F.ceil(F.col("n") * SIMILARITY - 1e-9) + 1).cast("int")
-    met = whole.select("kind", "first.*", "n", "bitmap", "words", F.explode(F.slice("words", F.lit(1), prefix)).alias("word"))
-    later = tiles(met, "word", "kind", frequent).drop("word").repartition("tile").mapInArrow(_later, "kind long").distinct()
+    whole = keyed.mapInArrow(lambda batches: scan(batches, marked), columns).join(sources, ["key", "line"]).withColumn("unnamed", F.col("doc_id").isNull())
+    later = tiles(whole, "component", "kind").repartition("tile").mapInArrow(_later, "kind long").distinct()
 
     again = kinds.join(later.withColumn("later", F.lit(True)), "kind", "left").where("copies > 1 or later")
     gone = lines.select("kind", "key", "line", place.alias("here")).join(again, "kind").where("later or here <> first")

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tiles import tiles
+from ledgerline.llm.tiles import spanning_pairs, tiles
 from ledgerline.operators.components import connected_components
 from ledgerline.session import checkpoint_root
 
@@ -90,32 +90,16 @@ def _spanning_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Ite
     order = np.lexsort((bits, tile))
     tile, bits = tile[order], bits[order]
     distances = np.bitwise_count(bits[:, None] ^ PIVOTS).astype(np.int8)
-    group = np.arange(len(bits))
-
-    def root(i):
-        while group[i] != i:
-            group[i] = group[group[i]]
-            i = group[i]
-        return i
-
-    links, left, step = [], np.arange(len(bits) - 1), 1
-    while len(left := left[: np.searchsorted(left, len(bits) - step)]):
-        left = left[tile[left] == tile[left + step]]
-        a = left[group[left] != group[left + step]]
+
+    def linked(a, b):
+        able = np.ones(len(a), dtype=bool)
         for pivot in distances.T:
-            a = a[np.abs(pivot[a] - pivot[a + step]) <= max_distance]
-        a = a[np.bitwise_count(bits[a] ^ bits[a + step]) <= max_distance]
-        for i in a.tolist():
-            x, y = root(i), root(i + step)
-            if x != y:
-                group[max(x, y)] = min(x, y)
-                links.append((i, i + step))
-        while len(a) and (group[group] != group).any():
-            group = group[group]
-        step += 1
-    if links:
-        pairs = bits.view(np.int64)[np.array(links)]
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+            able[able] = np.abs(pivot[a[able]] - pivot[b[able]]) <= max_distance
+        able[able] = np.bitwise_count(bits[a[able]] ^ bits[b[able]]) <= max_distance
+        return able
+
+    pairs = bits.view(np.int64)[spanning_pairs(tile, linked)]
+    yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
 
 def near_duplicates(fingerprinted: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
