@@ -35,6 +35,9 @@ COUNTED, MARKED = 1 << 18, 1 << 24
 #: Bits of a word's number below its rarity.
 HASH_BITS = 38
 
+#: Lines of more words have a second bitmap, of three numbers, as theirs fills up.
+LONG = 100
+
 
 def overlap(n, m):
     """Words that two lines of ``n`` and ``m`` words must share."""
@@ -61,6 +64,13 @@ def _lines(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray):
     return row, within, n[line], keyed & np.uint64((1 << HASH_BITS + 6) - 1), begin
 
 
+def _parities(numbers: np.ndarray, line: np.ndarray, lines: int, width: int) -> np.ndarray:
+    """For each line ``64 * width`` bits: the parity of its words at each."""
+    bits, spread = np.zeros(lines * width, dtype=np.uint64), mix(numbers + np.uint64(width))
+    np.bitwise_xor.at(bits, line * width + ((spread >> np.uint64(6)) % np.uint64(width)).astype(np.int64), np.uint64(1) << (spread & np.uint64(63)))
+    return bits.reshape(lines, width)
+
+
 def _prefix(n: np.ndarray) -> np.ndarray:
     return n - np.ceil(SIMILARITY * n - 1e-9).astype(np.int64) + 1
 
@@ -87,6 +97,9 @@ def _rarity(documents: DataFrame) -> np.ndarray:
     return rarity
 
 
+MORE = ["bits0", "bits1", "bits2"]
+
+
 def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links that connect the lines whose pairs pass all filters."""
     table = pa.Table.from_batches(batches)
@@ -95,12 +108,16 @@ def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tile = table["tile"].to_numpy()
     order = np.argsort(tile, kind="stable")
     tile, kind, n, rest, bitmap = (table[c].to_numpy()[order] for c in ("tile", "kind", "n", "rest", "bitmap"))
-    bitmap = bitmap.view(np.uint64)
+    bitmap, more = bitmap.view(np.uint64), [table[c].to_numpy()[order].view(np.uint64) for c in MORE]
 
     def linked(a, b):
         shared = overlap(n[a], n[b])
+        differ = n[a] + n[b] - 2 * shared
         fit = (np.minimum(n[a], n[b]) >= SIMILARITY * np.maximum(n[a], n[b]) - 1e-9) & (1 + np.minimum(rest[a], rest[b]) >= shared)
-        return fit & (np.bitwise_count(bitmap[a] ^ bitmap[b]) <= n[a] + n[b] - 2 * shared)
+        fit &= np.bitwise_count(bitmap[a] ^ bitmap[b]) <= differ
+        long = fit & (np.minimum(n[a], n[b]) > LONG)
+        fit[long] = sum(np.bitwise_count(x[a[long]] ^ x[b[long]]).astype(np.int64) for x in more) <= differ[long]
+        return fit
 
     pairs = kind[spanning_pairs(tile, linked)]
     pairs = pairs[pairs[:, 0] != pairs[:, 1]]
@@ -114,27 +131,25 @@ def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return
     table = table.sort_by([(c, "ascending") for c in ("tile", "unnamed", "doc_id", "key", "line")])
     tile, kind, n = (table[c].to_numpy() for c in ("tile", "kind", "n"))
-    bitmap = table["bitmap"].to_numpy().view(np.uint64)
     begin = np.searchsorted(tile, tile, side="left")
-    sets: dict[int, frozenset] = {}
-    column = table["words"].combine_chunks()
-
-    def of(i):
-        if i not in sets:
-            sets[i] = frozenset(column[i].values.to_numpy().tolist())
-        return sets[i]
-
+    numbers = table["words"].combine_chunks()
+    edge, numbers = numbers.offsets.to_numpy(), numbers.values.to_numpy()
+    edge = edge - edge[0]
+    numbers = numbers[: edge[-1]]
+    bits = _parities(numbers.view(np.uint64), np.repeat(np.arange(len(n)), np.diff(edge)), len(n), 32)
     found = set()
     for i in np.flatnonzero(begin < np.arange(len(tile))).tolist():
         if kind[i] in found:
             continue
-        if begin[i] > begin[i - 1]:
-            sets.clear()
-        before = slice(begin[i], i)
-        shared = overlap(n[before], n[i])
-        near = np.bitwise_count(bitmap[before] ^ bitmap[i]) <= n[before] + n[i] - 2 * shared
-        for j in np.flatnonzero(near & (kind[before] != kind[i])).tolist():
-            if len(of(begin[i] + j) & of(i)) >= shared[j]:
+        before = np.arange(begin[i], i)
+        before = before[(np.minimum(n[before], n[i]) >= SIMILARITY * np.maximum(n[before], n[i]) - 1e-9) & (kind[before] != kind[i])]
+        for width in (1, 32):
+            differ = np.bitwise_count(bits[before, :width] ^ bits[i, :width]).sum(axis=1, dtype=np.int64)
+            before = before[differ <= n[before] + n[i] - 2 * overlap(n[before], n[i])]
+        own = numbers[edge[i] : edge[i + 1]]
+        for j in before.tolist():
+            other = numbers[edge[j] : edge[j + 1]]
+            if len(np.intersect1d(own, other, assume_unique=True)) >= overlap(n[i], n[j]):
                 found.add(kind[i])
                 break
     yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.int64())], names=["kind"])
@@ -162,7 +177,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
                 if not len(row):
                     continue
                 kind = mix(np.add.reduceat(mix(numbers), begin) + n.astype(np.uint64)).view(np.int64)
-                bitmap = np.bitwise_xor.reduceat(np.uint64(1) << (mix(numbers) & np.uint64(63)), begin).view(np.int64)
+                of, long = np.repeat(np.arange(len(n)), n), n > LONG
+                bitmap = _parities(numbers, of, len(n), 1)[:, 0].view(np.int64)
+                more = np.where(long[:, None], _parities(np.where(long[of], numbers, np.uint64(0)), of, len(n), 3), np.uint64(0)).view(np.int64)
                 if marked is None:
                     taken = _prefix(n)
                     # A line's copies would only meet each other: one of each batch is enough.
@@ -175,17 +192,17 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
                     taken = n
                 at = pa.array(row + first)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(at), batch["key"].take(at), *map(pa.array, (line, kind, n.astype(np.int32), bitmap)), _list(pa.array(numbers.view(np.int64)), taken)],
-                    names=["doc_id", "key", "line", "kind", "n", "bitmap", "words"],
+                    [batch["doc_id"].take(at), batch["key"].take(at), *map(pa.array, (line, kind, n.astype(np.int32), bitmap, *more.T.copy())), _list(pa.array(numbers.view(np.int64)), taken)],
+                    names=["doc_id", "key", "line", "kind", "n", "bitmap", *MORE, "words"],
                 )
 
-    columns = f"{doc_id}, key long, line long, kind long, n int, bitmap long, words array<long>"
+    columns = f"{doc_id}, key long, line long, kind long, n int, bitmap long, bits0 long, bits1 long, bits2 long, words array<long>"
     folder = scratch_path(spark, "lines")
     keyed.mapInArrow(scan, columns).write.option("compression", "zstd").parquet(folder)
     lines = spark.read.parquet(folder)
     frequent = F.shiftright("word", HASH_BITS) >= int(2 * np.log2(TILE))
-    met = lines.select("kind", "n", "bitmap", F.posexplode("words").alias("place", "word"))
-    met = met.select("kind", "n", "bitmap", (F.col("n") - F.col("place") - 1).cast("int").alias("rest"), "word")
+    met = lines.select("kind", "n", "bitmap", *MORE, F.posexplode("words").alias("place", "word"))
+    met = met.select("kind", "n", "bitmap", *MORE, (F.col("n") - F.col("place") - 1).cast("int").alias("rest"), "word")
     links = tiles(met, "word", "kind", frequent).drop("word").repartition("tile").mapInArrow(_partners, "a long, b long")
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "kind")
 
@@ -200,7 +217,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         marks[page * 4096 : (page + 1) * 4096] = np.frombuffer(bits, dtype=np.uint8)
     marked = spark.sparkContext.broadcast(np.unpackbits(marks, bitorder="little").astype(bool))
     whole = keyed.mapInArrow(lambda batches: scan(batches, marked), columns).join(sources, ["key", "line"]).withColumn("unnamed", F.col("doc_id").isNull())
-    later = tiles(whole, "component", "kind").repartition("tile").mapInArrow(_later, "kind long").distinct()
+    later = tiles(whole.drop("bitmap", *MORE), "component", "kind").repartition("tile").mapInArrow(_later, "kind long").distinct()
 
     again = kinds.join(later.withColumn("later", F.lit(True)), "kind", "left").where("copies > 1 or later")
     gone = lines.select("kind", "key", "line", place.alias("here")).join(again, "kind").where("later or here <> first")
