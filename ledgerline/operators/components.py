@@ -20,7 +20,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     join, whose hot nodes adaptive execution can split.
     """
     checkpoint_root(links.sparkSession)
-    links = links.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u is not null and v is not null")
+    links = links.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u is not null and v is not null").distinct().checkpoint()
     nodes = links.select(F.explode(F.array("u", "v")).alias("node")).distinct()
     edges = links.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
     before = None
