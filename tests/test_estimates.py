@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.functions.text import UNICODE_WHITE_SPACE
+from ledgerline.operators import entity
 from ledgerline.plans.layers import Layers
+from ledgerline.schemas import RAW_CUSTOMERS
 from ledgerline.sources.exports import read_exports
 
 AS_OF = dt.date(2025, 6, 30)
@@ -143,3 +145,12 @@ def test_update_counts_by_hour_emit_closed_hours(spark, source):
     got = {r.hour_start: r.revisions for r in jobs.stream_update_counts_by_hour(spark, source).collect()}
     closed = {h: n for h, n in hours.items() if h + dt.timedelta(hours=1) <= newest - dt.timedelta(hours=2)}
     assert got == closed
+
+
+def test_name_clusters_follow_a_long_chain(spark):
+    """Company 0 shares a name with 1, 1 with 2, and so on, in shuffled order."""
+    n = 10_000
+    label = [(i * 7919) % n for i in range(n)]
+    rows = [(label[i], f"name {k}", "US", None) for i in range(n) for k in (i, i + 1)]
+    found = entity.customer_name_clusters(spark.createDataFrame(rows, RAW_CUSTOMERS))
+    assert found.groupBy("cluster_id", "cluster_size").count().collect() == [(0, n, n)]
