@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import datetime as _dt
+import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-# Conf key that overrides the reporting date of every job that takes one.
+# Session setting and environment variable that give the reporting date to
+# every job that takes one; without them it is today.
 AS_OF_CONF = "ledgerline.asOf"
-
-# Close of the period the CRM exports describe; the default reporting date.
-DEFAULT_AS_OF = _dt.date(2025, 6, 30)
+AS_OF_VARIABLE = "LEDGERLINE_AS_OF"
 
 # Settings every ledgerline job expects: UTC dates, adaptive execution with
 # runtime skew handling (a hot subscription or customer may own a large share
@@ -41,9 +41,10 @@ def build_session(master: str | None = None, app_name: str = "ledgerline", **con
 
 
 def resolve_as_of(spark: SparkSession, as_of=None) -> _dt.date:
-    """The reporting date: the argument, else the session conf, else the default."""
+    """The reporting date: the argument, else the session's or the
+    environment's setting, else today."""
     if as_of is None:
-        as_of = spark.conf.get(AS_OF_CONF, None) or DEFAULT_AS_OF
+        as_of = spark.conf.get(AS_OF_CONF, None) or os.environ.get(AS_OF_VARIABLE) or _dt.date.today()
     if isinstance(as_of, _dt.datetime):
         return as_of.date()
     if isinstance(as_of, _dt.date):

@@ -18,6 +18,7 @@ def spark():
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("spark.driver.memory", "4g")
+        .config("ledgerline.asOf", "2025-06-30")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
