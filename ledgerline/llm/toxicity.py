@@ -25,6 +25,8 @@ from ledgerline.llm.text import ALPHANUMERIC, Words, gram_hashes, mix, slices, u
 SAMPLE = 8000
 #: Odds, as a natural logarithm, that a word gets a weight by chance alone.
 CHANCE = -3.0
+#: Shares in which features are counted.
+SHARES = 16
 #: Bytes of a word's beginning that are features of their own.
 STEMS = (3, 4, 6)
 #: Scores from here on count as toxic.
@@ -123,30 +125,40 @@ def _swaps(row: np.ndarray, column: np.ndarray, place: dict[int, int], terms) ->
     return pairs[:, 0], pairs[:, 1]
 
 
-def _telling(row: np.ndarray, hashes: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Words whose texts are labelled unlike the sample as a whole: the
+def _telling(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Features whose texts are labelled unlike the sample as a whole: the
     likelihood ratio of their own share of toxic texts to the overall share is
-    larger than the best of as many random words would reach."""
-    known, word = np.unique(hashes, return_inverse=True)
-    n, toxic = np.bincount(word, minlength=len(known)), np.bincount(word, labels[row], len(known))
+    larger than the best of as many random features would reach."""
     overall = labels.mean() if len(labels) else 0.0
     if not 0 < overall < 1:
-        return known[:0]
-    part = lambda k, share: k * np.log(np.maximum(k, 1) / (n * share))
-    ratio = part(toxic, overall) + part(n - toxic, 1 - overall)
-    return known[ratio > np.log(len(known)) - CHANCE]
+        return np.zeros(0, dtype=np.uint64)
+    part = lambda k, n, share: k * np.log(np.maximum(k, 1) / (n * share))
+    found, different = [], 0
+    # A share of all features at a time, for the driver's memory.
+    for share in range(SHARES):
+        own = [t[t % np.uint64(SHARES) == share] for t in texts]
+        toxic = np.repeat(labels, [len(t) for t in own])
+        known, place, n = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
+        toxic = np.bincount(place, toxic, len(known))
+        found.append((known, part(toxic, n, overall) + part(n - toxic, n, 1 - overall)))
+        found[-1] = tuple(x[found[-1][1] > -CHANCE] for x in found[-1])
+        different += len(known)
+    known, ratio = map(np.concatenate, zip(*found, strict=True))
+    return known[ratio > np.log(max(different, 1)) - CHANCE]
 
 
 def fit(texts: list[np.ndarray], labels: np.ndarray, terms=IDENTITY_TERMS, fairness: float = FAIRNESS) -> Model:
     """``texts``: the different features of each; ``labels``: 0 or 1."""
-    sizes = np.array([len(t) for t in texts], dtype=np.int64)
-    row = np.repeat(np.arange(len(texts)), sizes)
-    hashes = np.concatenate([np.zeros(0, np.uint64), *texts])
-    named = np.array([_hash(t) for group in terms for t in group], dtype=np.uint64)
-    known = np.union1d(_telling(row, hashes, labels), named)
-    column = np.searchsorted(known, hashes)
-    used = known[np.minimum(column, len(known) - 1)] == hashes
-    row, column = row[used], column[used]
+    named, parts = [], []
+    for term in (t for group in terms for t in group):
+        word, *stems = _features(words(*utf8(pa.array([term])), ALPHANUMERIC))[1]
+        named.append(word)
+        parts += stems
+    # A group's weight sits in its term alone, where a swap can take it off.
+    known = np.setdiff1d(_telling(texts, labels), np.array(parts, dtype=np.uint64))
+    known = np.union1d(known, np.array(named, dtype=np.uint64))
+    found = [np.flatnonzero(np.isin(known, t)) for t in texts]
+    row, column = np.repeat(np.arange(len(texts)), [len(c) for c in found]), np.concatenate([np.zeros(0, np.int64), *found])
     a, b = _swaps(row, column, {int(h): i for i, h in enumerate(known)}, terms)
     n, w, bias = max(len(texts), 1), np.zeros(len(known) + 1), 0.0
     # Adam on the whole sample; the last weight stands for "no other term" and stays 0.
