@@ -102,9 +102,9 @@ MORE = ["bits0", "bits1", "bits2"]
 
 def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links that connect the lines whose pairs pass all filters."""
-    table = pa.Table.from_batches(batches)
-    if not table.num_rows:
+    if not (batches := list(batches)):
         return
+    table = pa.Table.from_batches(batches)
     tile = table["tile"].to_numpy()
     order = np.argsort(tile, kind="stable")
     tile, kind, n, rest, bitmap = (table[c].to_numpy()[order] for c in ("tile", "kind", "n", "rest", "bitmap"))
@@ -126,9 +126,9 @@ def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Lines similar to one that comes before them."""
-    table = pa.Table.from_batches(batches)
-    if not table.num_rows:
+    if not (batches := list(batches)):
         return
+    table = pa.Table.from_batches(batches)
     table = table.sort_by([(c, "ascending") for c in ("tile", "unnamed", "doc_id", "key", "line")])
     tile, kind, n = (table[c].to_numpy() for c in ("tile", "kind", "n"))
     begin = np.searchsorted(tile, tile, side="left")
@@ -235,10 +235,12 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     A text that loses all lines becomes empty; null and empty texts stay as they
     are.  A column ``n_chars``, if there is one, follows the text.
     """
-    found = repeated_lines(documents).withColumnRenamed("removed", "_removed").withColumnRenamed("key", "_key")
-    lines = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_removed", i.cast("long")))
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    joined = documents.join(found, document_key() == F.col("_key"), "left").withColumn("text", text)
-    if "n_chars" in documents.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_removed").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return joined.select(*documents.columns)
+    found = repeated_lines(documents)
+    removed = found["removed"]
+    lines = F.filter(F.split(documents["text"], "\n"), lambda x, i: ~F.array_contains(removed, i.cast("long")))
+    text = F.when(removed.isNull(), documents["text"]).otherwise(F.array_join(lines, "\n"))
+    after = {c: documents[c] for c in documents.columns} | {"text": text}
+    if "n_chars" in after:
+        after["n_chars"] = F.when(removed.isNull(), documents["n_chars"]).otherwise(F.length(text))
+    joined = documents.join(found, document_key() == found["key"], "left")
+    return joined.select(*(column.alias(name) for name, column in after.items()))

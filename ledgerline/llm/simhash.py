@@ -83,9 +83,9 @@ def _blocks(max_distance: int) -> list[Column]:
 
 def _spanning_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     """For each tile, links that connect all fingerprints connected in it."""
-    table = pa.Table.from_batches(batches)
-    if not table.num_rows:
+    if not (batches := list(batches)):
         return
+    table = pa.Table.from_batches(batches)
     tile, bits = table["tile"].to_numpy(), table["fingerprint"].to_numpy().view(np.uint64)
     order = np.lexsort((bits, tile))
     tile, bits = tile[order], bits[order]
@@ -144,7 +144,7 @@ def drop_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, max_dista
     kept = rows.groupBy("component_id", group.alias("_group")).agg(first).select(
         F.col("_kept.doc_id").alias("_id"), F.col("_kept._hash").alias("_hash"), F.col("_kept._rows").alias("_rows")
     ).checkpoint()
-    same = documents["doc_id"].eqNullSafe(F.col("_id")) & (text == F.col("_hash"))
+    same = documents["doc_id"].eqNullSafe(kept["_id"]) & (text == kept["_hash"])
     once = documents.join(kept.where("_rows = 1"), same, "left_semi")
     repeated = documents.join(kept.where("_rows > 1"), same, "left_semi").dropDuplicates(["doc_id", "text"])
     return once.union(repeated)
