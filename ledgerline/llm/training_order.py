@@ -6,9 +6,10 @@ itself, and a number that lands beyond the last sequence is mapped again until i
 does not.  So every sequence has a slot of its own, found without sorting or moving
 anything, and the same key gives the same order.
 
-A shard holds a fixed range of slots as raw little-endian unsigned 32-bit ids.  All
-sequences take the same number of bytes, so a reader finds any slot by arithmetic,
-reads on from there, and resumes where it stopped.
+A shard holds a fixed range of slots: for each, its ids as raw little-endian numbers,
+of two bytes if the vocabulary allows, and one zero byte.  All sequences take the same
+number of bytes, so a reader finds any slot by arithmetic, reads on from there, and
+resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerline.llm.text import mix
 from ledgerline.llm.tokens import encoder
@@ -48,17 +50,23 @@ def permute(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
     return slots.astype(np.int64)
 
 
+def id_bytes(tokenizer: str) -> int:
+    """Bytes that hold any id of the tokenizer."""
+    return 2 if Tokenizer.from_file(tokenizer).get_vocab_size() <= 1 << 16 else 4
+
+
 def sequences(documents: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
     """(part, place, n_tokens, ids): each task's documents, an end after each,
     joined and cut.  The last sequence of a task is filled up with ends, which
     ``n_tokens`` does not count.  A null text counts as empty."""
     shared = documents.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
+    kind = f"<u{id_bytes(tokenizer)}"
 
     def scan(batches):
         tokens, part, place, rest = encoder(shared.value), TaskContext.get().partitionId(), 0, np.zeros(0, dtype=np.uint32)
 
         def cut(ids, sizes):
-            blobs = [x.tobytes() for x in ids.astype("<u4").reshape(-1, length)]
+            blobs = [x.tobytes() for x in ids.astype(kind).reshape(-1, length)]
             return pa.RecordBatch.from_arrays(
                 [pa.array([part] * len(blobs)), pa.array(np.arange(len(blobs)) + place), pa.array(sizes), pa.array(blobs, pa.binary())],
                 names=["part", "place", "n_tokens", "ids"],
@@ -103,16 +111,16 @@ def write_in_training_order(documents: DataFrame, tokenizer: str, folder: str, k
 
     placed = saved.join(F.broadcast(offsets), "part").withColumn("slot", slot(F.col("_before") + F.col("place")))
     placed = placed.withColumn("shard", F.floor(F.col("slot") / shard))
-    # An id's highest byte is zero.  The line writer drops nothing and adds its separator
-    # to each row: with a zero byte for separator, rows are exactly the ids' bytes.
-    row = F.substring("ids", 1, 4 * length - 1).cast("string")
+    # The line writer adds its separator to each row and changes nothing else.
     shards = -(-count // shard) or 1
-    ordered = placed.select("shard", "slot", row.alias("value")).repartition(shards, "shard").sortWithinPartitions("shard", "slot")
+    stride = id_bytes(tokenizer) * length + 1
+    ordered = placed.select("shard", "slot", F.col("ids").cast("string").alias("value")).repartition(shards, "shard").sortWithinPartitions("shard", "slot")
     ordered.select("shard", "value").write.partitionBy("shard").option("lineSep", "\0").text(f"{folder}/shards")
-    return placed.select("slot", "shard", (F.col("slot") % shard * 4 * length).alias("byte_offset"), "n_tokens", checksum("ids").alias("ids_crc32"))
+    return placed.select("slot", "shard", (F.col("slot") % shard * stride).alias("byte_offset"), "n_tokens", checksum("ids").alias("ids_crc32"))
 
 
-def read_from(spark: SparkSession, folder: str, slot: int, length: int = LENGTH, shard: int = SHARD) -> DataFrame:
-    """(ids) of the sequences of ``slot``'s shard from ``slot`` on, in order."""
-    records = spark.sparkContext.binaryRecords(f"{folder}/shards/shard={slot // shard}", 4 * length)
-    return records.zipWithIndex().filter(lambda x: x[1] >= slot % shard).map(lambda x: (bytearray(x[0]),)).toDF("ids binary")
+def read_from(spark: SparkSession, folder: str, slot: int, width: int, length: int = LENGTH, shard: int = SHARD) -> DataFrame:
+    """(ids) of the sequences of ``slot``'s shard from ``slot`` on, in order;
+    ``width`` is the tokenizer's ``id_bytes``."""
+    records = spark.sparkContext.binaryRecords(f"{folder}/shards/shard={slot // shard}", width * length + 1)
+    return records.zipWithIndex().filter(lambda x: x[1] >= slot % shard).map(lambda x: (bytearray(x[0][:-1]),)).toDF("ids binary")

@@ -111,7 +111,7 @@ def test_training_order_round_trip(spark, tokenizer, scratch_dir):
     texts = documents(spark, [*ODD, *map(sentence, range(50))])
     rows = training_order.write_in_training_order(texts, tokenizer, folder, key=1, length=64, shard=16).collect()
     assert sorted(r.slot for r in rows) == list(range(len(rows)))
-    read = [r.ids for r in training_order.read_from(spark, folder, 18, length=64, shard=16).collect()]
+    read = [r.ids for r in training_order.read_from(spark, folder, 18, training_order.id_bytes(tokenizer), length=64, shard=16).collect()]
     assert [zlib.crc32(x) for x in read] == [r.ids_crc32 for r in sorted(rows) if 18 <= r.slot < 32]
 
 
