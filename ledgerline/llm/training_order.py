@@ -68,7 +68,7 @@ def sequences(documents: DataFrame, tokenizer: str, length: int = LENGTH) -> Dat
         def cut(ids, sizes):
             blobs = [x.tobytes() for x in ids.astype(kind).reshape(-1, length)]
             return pa.RecordBatch.from_arrays(
-                [pa.array([part] * len(blobs)), pa.array(np.arange(len(blobs)) + place), pa.array(sizes), pa.array(blobs, pa.binary())],
+                [pa.array([part] * len(blobs), pa.int64()), pa.array(np.arange(len(blobs)) + place), pa.array(sizes, pa.int64()), pa.array(blobs, pa.binary())],
                 names=["part", "place", "n_tokens", "ids"],
             )
 

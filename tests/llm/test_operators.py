@@ -115,6 +115,21 @@ def test_training_order_round_trip(spark, tokenizer, scratch_dir):
     assert [zlib.crc32(x) for x in read] == [r.ids_crc32 for r in sorted(rows) if 18 <= r.slot < 32]
 
 
+def test_sequences_span_batches_too_short_for_one(spark, tokenizer):
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        table = documents(spark, ["one", None, sentence(1, 200), "two"]).coalesce(1)
+        rows = training_order.sequences(table, tokenizer, length=64).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    plain = Tokenizer.from_file(tokenizer)
+    expected = [i for t in ("one", "", sentence(1, 200), "two") for i in [*plain.encode(t, add_special_tokens=False).ids, 0]]
+    assert sum(r.n_tokens for r in rows) == len(expected)
+    found = np.concatenate([np.frombuffer(r.ids, dtype="<u2") for r in sorted(rows, key=lambda r: r.place)])
+    assert found[: len(expected)].tolist() == expected
+
+
 def test_scores_add_up_and_beat_word_frequencies(spark):
     vocabulary = sentence(0, 200).split()
 
