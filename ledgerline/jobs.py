@@ -1,9 +1,11 @@
 """Report jobs: each reads the CRM exports under ``source_dir`` and returns
-one report as a lazy DataFrame.
+one report as a DataFrame.
 
 Every job takes ``(spark, source_dir)``; reports that depend on the date of
-reading also take ``as_of`` (default: the ``ledgerline.asOf`` session conf,
-else the close of the exported period, 2025-06-30).
+reading also take ``as_of`` (default: the ``ledgerline.asOf`` session setting,
+else today).  Jobs that write tables put them below the folder that the
+session setting ``ledgerline.warehouse`` names; without it each run writes to
+a new folder below the checkpoint root.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from ledgerline.operators import (
 )
 from ledgerline.plans import warehouse
 from ledgerline.plans.layers import Layers
-from ledgerline.session import resolve_as_of, scratch_path
+from ledgerline.session import checkpoint_root, resolve_as_of, scratch_path, warehouse_path
 from ledgerline.sources.exports import RawExports, read_exports
 from ledgerline.streaming import jobs as streams
 from ledgerline.streaming.sources import stream_export
@@ -39,6 +41,13 @@ def _layers(spark: SparkSession, source_dir: str, as_of=None) -> Layers:
     return Layers(read_exports(spark, source_dir), resolve_as_of(spark, as_of))
 
 
+def _saved(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Replaces the warehouse table ``name`` by these rows and returns it."""
+    wh = warehouse.Warehouse(spark, warehouse_path(spark))
+    wh.write(rows, name)
+    return wh.read(name)
+
+
 # staging
 
 
@@ -77,8 +86,8 @@ def dq_duplicate_transaction(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The numbered alert log of all three checks."""
-    return _layers(spark, source_dir).dq_alerts
+    """Replace the numbered alert log of all three checks."""
+    return _saved(spark, "dq_alerts", _layers(spark, source_dir).dq_alerts)
 
 
 def dq_alert_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,9 +97,11 @@ def dq_alert_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def staging_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every raw row staging drops, with the first rule it fails."""
+    """Write every raw row staging drops, with the first rule it fails."""
     raw = read_exports(spark, source_dir)
-    return quality.staging_rejects(raw.customers, raw.subscriptions, raw.transactions)
+    return _saved(
+        spark, "staging_rejects", quality.staging_rejects(raw.customers, raw.subscriptions, raw.transactions)
+    )
 
 
 def dq_orphan_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,8 +129,8 @@ def fact_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dm_sales_performance(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """Payment outcomes per subscription of a known customer."""
-    return _layers(spark, source_dir, as_of).dm_sales_performance
+    """Write payment outcomes per subscription of a known customer."""
+    return _saved(spark, "dm_sales_performance", _layers(spark, source_dir, as_of).dm_sales_performance)
 
 
 # revenue
@@ -301,9 +312,11 @@ def plan_conversions(spark: SparkSession, source_dir: str, as_of=None) -> DataFr
 
 
 def merge_transaction_updates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Payments with the correction feed upserted."""
+    """Write the payments with the correction feed upserted."""
     raw = read_exports(spark, source_dir)
-    return corrections.merge_transaction_updates(raw.transactions, raw.updates)
+    return _saved(
+        spark, "merged_transactions", corrections.merge_transaction_updates(raw.transactions, raw.updates)
+    )
 
 
 def latest_transaction_status(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -375,39 +388,44 @@ def raw_data_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     })
 
 
-# warehouse jobs: each writes a fresh warehouse below the checkpoint root
+# warehouse jobs
 
 
-def _fresh_warehouse(spark: SparkSession, source_dir: str) -> warehouse.Warehouse:
-    wh = warehouse.Warehouse(spark, scratch_path(spark, "warehouse"))
+def _loaded_warehouse(spark: SparkSession, source_dir: str) -> warehouse.Warehouse:
+    wh = warehouse.Warehouse(spark, warehouse_path(spark))
     warehouse.load_raw_exports(wh, source_dir)
     return wh
 
 
 def load_raw_exports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the exports into a new warehouse; row counts per raw table."""
-    wh = warehouse.Warehouse(spark, scratch_path(spark, "warehouse"))
-    return warehouse.load_raw_exports(wh, source_dir)
+    """Replace the warehouse's raw tables by the exports; row counts per table."""
+    return warehouse.load_raw_exports(warehouse.Warehouse(spark, warehouse_path(spark)), source_dir)
 
 
 def build_warehouse(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Load the exports and build every relation; row counts per relation."""
-    wh = _fresh_warehouse(spark, source_dir)
+    wh = _loaded_warehouse(spark, source_dir)
     return warehouse.build_warehouse(wh, resolve_as_of(spark, as_of))
 
 
 def register_report_views(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """Build a warehouse, then publish its views again from a new session."""
-    wh = _fresh_warehouse(spark, source_dir)
+    """Publish the report views from a new session over the saved tables,
+    writing nothing; builds the warehouse first where there is none."""
+    wh = warehouse.Warehouse(spark, warehouse_path(spark))
     day = resolve_as_of(spark, as_of)
-    warehouse.build_warehouse(wh, day)
+    if not wh.has(*warehouse.STAGED, *warehouse.MODELLED):
+        warehouse.load_raw_exports(wh, source_dir)
+        warehouse.build_warehouse(wh, day)
     fresh = warehouse.Warehouse(spark.newSession(), wh.root)
     return warehouse.register_report_views(fresh, day)
 
 
 def incremental_warehouse_refresh(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """Load the exports, then merge the correction feed and refresh."""
-    wh = _fresh_warehouse(spark, source_dir)
+    """Merge the correction feed into the warehouse's payments and refresh every
+    relation; loads the exports first where that has not been done."""
+    wh = warehouse.Warehouse(spark, warehouse_path(spark))
+    if not warehouse.is_loaded(wh):
+        warehouse.load_raw_exports(wh, source_dir)
     updates = read_exports(spark, source_dir).updates
     feed_id = f"{source_dir.rstrip('/')}/transaction_updates.parquet"
     return warehouse.incremental_warehouse_refresh(wh, updates, feed_id, resolve_as_of(spark, as_of))
@@ -423,12 +441,12 @@ def mrr_snapshots(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame
 
 
 # streaming: each job streams the exports under source_dir to completion
-# (trigger availableNow) into a fresh folder below the checkpoint root, then
-# reads the resulting table back
+# (trigger availableNow) into its folder of the warehouse, then reads the
+# resulting table back; with a lasting warehouse a rerun takes only what is new
 
 
 def _run(spark: SparkSession, purpose: str, start) -> str:
-    run = scratch_path(spark, purpose)
+    run = f"{warehouse_path(spark)}/{purpose}"
     query = start(f"{run}/output", f"{run}/checkpoint")
     query.awaitTermination()
     return f"{run}/output"
@@ -514,10 +532,11 @@ def stream_update_counts_by_hour(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def churn_prediction(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """Probability that each active subscription ends without renewal."""
+    """Probability that each active subscription ends within a quarter without renewal."""
     layers = _layers(spark, source_dir, as_of)
+    checkpoint_root(spark)
     return predictive.churn_prediction(
-        layers.fact_subscriptions, layers.stg_transactions, layers.stg_subscriptions, layers.as_of
+        layers.fact_subscriptions, layers.stg_transactions, layers.dim_customers, layers.as_of
     )
 
 

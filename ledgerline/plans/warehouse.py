@@ -12,6 +12,7 @@ from the last written layer.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -58,6 +59,15 @@ class Warehouse:
     def count(self, name: str) -> int:
         return self.read(name).count()
 
+    def has(self, *names: str) -> bool:
+        """Whether all these tables have been written."""
+        try:
+            for name in names:
+                self.read(name)
+        except AnalysisException:
+            return False
+        return True
+
 
 def run_together(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
     """Run independent Spark jobs concurrently from driver threads.
@@ -84,11 +94,16 @@ def create_raw_tables(wh: Warehouse) -> None:
 
 def load_raw_exports(wh: Warehouse, source_dir: str) -> DataFrame:
     """Replace the raw tables with the export files, dirty rows included,
-    read with the declared schemas.  Returns (table_name, row_count)."""
+    read with the declared schemas.  Returns (table_name, row_count).
+
+    Corrections merged earlier stay on record, so the next refresh applies
+    them to the new exports too."""
     create_raw_tables(wh)
+    _set_refresh_phase(wh, "loading")
     run_together({
         name: (lambda n=name: wh.write(read_export(wh.spark, source_dir, n), n)) for name in RAW_TABLES
     })
+    _set_refresh_phase(wh, "applied")
     counts = run_together({name: (lambda n=name: wh.count(n)) for name in RAW_TABLES})
     return _counts(wh.spark, "table_name", [(name, counts[name]) for name in RAW_TABLES])
 
@@ -109,32 +124,36 @@ def publish_report_views(wh: Warehouse, as_of: _dt.date) -> dict[str, DataFrame]
 
 def build_warehouse(wh: Warehouse, as_of: _dt.date) -> DataFrame:
     """Full refresh from the raw tables: staging, the alert log, dimensions,
-    facts and the mart, then the two report views.  Alerts never block or
-    filter the load.  Returns (relation, row_count) for all 11 relations."""
+    facts and the mart, then the two report views.  The alert log is written
+    beside the load, which neither waits for it nor stops if it fails; its
+    error is raised once everything else is in place.  Returns (relation,
+    row_count) for all 11 relations."""
     raw_c, raw_s, raw_t = (wh.read(n) for n in RAW_TABLES)
-    run_together({
-        "stg_customers": lambda: wh.write(staging.stg_customers(raw_c), "stg_customers"),
-        "stg_subscriptions": lambda: wh.write(staging.stg_subscriptions(raw_s), "stg_subscriptions"),
-        "stg_transactions": lambda: wh.write(staging.stg_transactions(raw_t), "stg_transactions"),
-        "dq_alerts": lambda: wh.write(quality.dq_alerts(raw_t, raw_s), "dq_alerts"),
-    })
-    stg_c, stg_s, stg_t = (wh.read(n) for n in STAGED)
-    # The mart derives the subscription fact from the saved staging tables
-    # itself, so it is built alongside the star schema, not after it.
-    run_together({
-        "dim_customers": lambda: wh.write(model.dim_customers(stg_c), "dim_customers"),
-        "dim_plans": lambda: wh.write(model.dim_plans(wh.spark), "dim_plans"),
-        "fact_subscriptions": lambda: wh.write(model.fact_subscriptions(stg_s, as_of), "fact_subscriptions"),
-        "fact_transactions": lambda: wh.write(model.fact_transactions(stg_t, stg_s), "fact_transactions"),
-        "dm_sales_performance": lambda: wh.write(
-            mart.dm_sales_performance(
-                model.fact_subscriptions(stg_s, as_of), model.dim_customers(stg_c), stg_t, stg_s
+    with ThreadPoolExecutor(max_workers=1) as beside:
+        alerts = beside.submit(lambda: wh.write(quality.dq_alerts(raw_t, raw_s), "dq_alerts"))
+        run_together({
+            "stg_customers": lambda: wh.write(staging.stg_customers(raw_c), "stg_customers"),
+            "stg_subscriptions": lambda: wh.write(staging.stg_subscriptions(raw_s), "stg_subscriptions"),
+            "stg_transactions": lambda: wh.write(staging.stg_transactions(raw_t), "stg_transactions"),
+        })
+        stg_c, stg_s, stg_t = (wh.read(n) for n in STAGED)
+        # The mart derives the subscription fact from the saved staging tables
+        # itself, so it is built alongside the star schema, not after it.
+        run_together({
+            "dim_customers": lambda: wh.write(model.dim_customers(stg_c), "dim_customers"),
+            "dim_plans": lambda: wh.write(model.dim_plans(wh.spark), "dim_plans"),
+            "fact_subscriptions": lambda: wh.write(model.fact_subscriptions(stg_s, as_of), "fact_subscriptions"),
+            "fact_transactions": lambda: wh.write(model.fact_transactions(stg_t, stg_s), "fact_transactions"),
+            "dm_sales_performance": lambda: wh.write(
+                mart.dm_sales_performance(
+                    model.fact_subscriptions(stg_s, as_of), model.dim_customers(stg_c), stg_t, stg_s
+                ),
+                "dm_sales_performance",
             ),
-            "dm_sales_performance",
-        ),
-    })
-    views = publish_report_views(wh, as_of)
-    done = run_together({name: (lambda n=name: views[n].count()) for name in VIEWS})
+        })
+        views = publish_report_views(wh, as_of)
+        done = run_together({name: (lambda n=name: views[n].count()) for name in VIEWS})
+        alerts.result()
     counts = run_together({name: (lambda n=name: wh.count(n)) for name in STAGED + MODELLED})
     rows = [(name, counts[name]) for name in STAGED + MODELLED] + [(name, done[name]) for name in VIEWS]
     return _counts(wh.spark, "relation", rows)
@@ -149,45 +168,58 @@ def register_report_views(wh: Warehouse, as_of: _dt.date) -> DataFrame:
 
 REFRESH_STATE = "_refresh_state"
 REFRESH_STAGE = "_refresh_merged_transactions"
+CORRECTIONS = "_corrections"
 
 
-def _refresh_phase(wh: Warehouse, feed_id: str) -> str | None:
+def _refresh_phase(wh: Warehouse) -> str | None:
     try:
-        rows = wh.read(REFRESH_STATE).where(F.col("feed_id") == feed_id).collect()
+        rows = wh.read(REFRESH_STATE).collect()
     except AnalysisException:
         return None
     return rows[0]["phase"] if rows else None
 
 
-def _set_refresh_phase(wh: Warehouse, feed_id: str, phase: str) -> None:
-    wh.write(wh.spark.createDataFrame([(feed_id, phase)], "feed_id string, phase string"), REFRESH_STATE)
+def _set_refresh_phase(wh: Warehouse, phase: str) -> None:
+    wh.write(wh.spark.createDataFrame([(phase,)], "phase string"), REFRESH_STATE)
+
+
+def is_loaded(wh: Warehouse) -> bool:
+    """Whether the raw tables hold a whole load of the exports."""
+    return _refresh_phase(wh) in ("applied", "merged")
+
+
+def _apply_staged(wh: Warehouse) -> None:
+    wh.write(wh.read(REFRESH_STAGE), "raw_transactions")
+    _set_refresh_phase(wh, "applied")
+
+
+def merge_corrections(wh: Warehouse, updates: DataFrame, feed_id: str) -> None:
+    """Merge a correction feed into raw_transactions.
+
+    The winning revisions of every feed are kept, each feed in a folder of its
+    own, and the newest over all feeds is applied: an older feed that comes
+    late or again never undoes a newer correction.  The merged payments are
+    staged first, then replace raw_transactions, which is thus never read and
+    written by one step.  A run that stopped between the two is finished before
+    anything else, whichever feed it was for."""
+    if _refresh_phase(wh) == "merged":
+        _apply_staged(wh)
+    feed = hashlib.sha256(feed_id.encode()).hexdigest()[:32]
+    corrections.winning_revisions(updates).write.mode("overwrite").parquet(wh.path(f"{CORRECTIONS}/feed={feed}"))
+    known = wh.read(CORRECTIONS).drop("feed")
+    wh.write(corrections.merge_transaction_updates(wh.read("raw_transactions"), known), REFRESH_STAGE)
+    _set_refresh_phase(wh, "merged")
+    _apply_staged(wh)
 
 
 def incremental_warehouse_refresh(wh: Warehouse, updates: DataFrame, feed_id: str, as_of: _dt.date) -> DataFrame:
-    """Merge a correction feed into raw_transactions, then rebuild every
-    relation.  Restartable at any point without applying a correction twice
-    or losing one:
-
-    1. the merged payments are written to a staging table, then the phase
-       ``merged`` is recorded for ``feed_id``;
-    2. the staging table replaces raw_transactions, then ``applied`` is
-       recorded;
-    3. the warehouse is rebuilt.
-
-    A rerun resumes after the last recorded phase; the raw table is never
-    read and written by the same step.  Merging is also idempotent, so even
-    a repeated merge would change nothing.  Returns (relation, row_count)
-    for the 11 warehouse relations and raw_transactions.
+    """Merge a correction feed into raw_transactions (``merge_corrections``),
+    then rebuild every relation.  It can be stopped at any point and run again,
+    and feeds can come in any order and repeatedly: no correction is lost or
+    undone by an older one.  Returns (relation, row_count) for the 11 warehouse
+    relations and raw_transactions.
     """
-    phase = _refresh_phase(wh, feed_id)
-    if phase not in ("merged", "applied"):
-        merged = corrections.merge_transaction_updates(wh.read("raw_transactions"), updates)
-        wh.write(merged, REFRESH_STAGE)
-        _set_refresh_phase(wh, feed_id, "merged")
-        phase = "merged"
-    if phase == "merged":
-        wh.write(wh.read(REFRESH_STAGE), "raw_transactions")
-        _set_refresh_phase(wh, feed_id, "applied")
+    merge_corrections(wh, updates, feed_id)
     counts = build_warehouse(wh, as_of)
     raw = _counts(wh.spark, "relation", [("raw_transactions", wh.count("raw_transactions"))])
     return counts.unionByName(raw)

@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 AS_OF_CONF = "ledgerline.asOf"
 AS_OF_VARIABLE = "LEDGERLINE_AS_OF"
 
+# Session setting that names a lasting folder for the tables jobs write.
+WAREHOUSE_CONF = "ledgerline.warehouse"
+
 # Settings every ledgerline job expects: UTC dates, adaptive execution with
 # runtime skew handling (a hot subscription or customer may own a large share
 # of all rows) and partition coalescing, and a disk-backed state store.
@@ -74,3 +77,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/ledgerline/{purpose}-{uuid.uuid4().hex}"
+
+
+def warehouse_path(spark: SparkSession) -> str:
+    """The folder for tables that jobs write: the one the session's
+    ``ledgerline.warehouse`` setting names, where reruns replace the same tables
+    and stopped streams go on, else a fresh one for this run."""
+    return spark.conf.get(WAREHOUSE_CONF, None) or scratch_path(spark, "warehouse")

@@ -3,11 +3,13 @@ and the incremental refresh resumes after a stop without applying a
 correction twice."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
 import pytest
 
+from ledgerline import jobs
 from ledgerline.operators import corrections
 from ledgerline.plans import warehouse
 from ledgerline.plans.warehouse import Warehouse
@@ -80,9 +82,8 @@ def test_incremental_refresh_resumes_without_double_apply(spark, source):
     warehouse.load_raw_exports(wh, source)
     # A stop after the merged payments were staged but before they replaced
     # the raw table: the state says "merged", the raw table is untouched.
-    staged = corrections.merge_transaction_updates(wh.read("raw_transactions"), raw.updates)
-    wh.write(staged, warehouse.REFRESH_STAGE)
-    warehouse._set_refresh_phase(wh, "feed-1", "merged")
+    wh.write(corrections.merge_transaction_updates(wh.read("raw_transactions"), raw.updates), warehouse.REFRESH_STAGE)
+    warehouse._set_refresh_phase(wh, "merged")
     first = {r.relation: r.row_count for r in
              warehouse.incremental_warehouse_refresh(wh, raw.updates, "feed-1", AS_OF).collect()}
     assert _rows(wh.read("raw_transactions")) == expected
@@ -92,6 +93,68 @@ def test_incremental_refresh_resumes_without_double_apply(spark, source):
     assert first == again and len(first) == 12
 
 
+def _feed(spark, *revisions):
+    """Made-up revisions of payments of subscription 1, as (tx_id, status, day of export)."""
+    day = dt.date(2025, 1, 1)
+    rows = [(t, 1, day, status, dt.datetime(2025, 2, d)) for t, status, d in revisions]
+    return spark.createDataFrame(rows, "tx_id long, sub_id long, tx_date date, status string, exported_at timestamp")
+
+
+def test_older_feed_does_not_undo_a_newer_one(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="ledgerline-wh-"))
+    warehouse.create_raw_tables(wh)
+    older = _feed(spark, (1, "Success", 1), (2, "Failed", 1))
+    newer = _feed(spark, (1, "Refunded", 2))
+    for feed, name in ((older, "a"), (newer, "b"), (older, "a")):
+        warehouse.merge_corrections(wh, feed, name)
+    assert {r.tx_id: r.status for r in wh.read("raw_transactions").collect()} == {1: "Refunded", 2: "Failed"}
+
+
+@pytest.mark.parametrize("stop_at", ["_refresh_merged_transactions", "_refresh_state", "raw_transactions"])
+def test_stopped_merge_is_finished_by_the_next_feed(spark, monkeypatch, stop_at):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="ledgerline-wh-"))
+    warehouse.create_raw_tables(wh)
+    write = wh.write
+
+    def stopping(df, name, mode="overwrite"):
+        if name == stop_at:
+            raise RuntimeError("stopped")
+        write(df, name, mode)
+
+    monkeypatch.setattr(wh, "write", stopping)
+    with pytest.raises(RuntimeError):
+        warehouse.merge_corrections(wh, _feed(spark, (1, "Success", 1)), "a")
+    monkeypatch.setattr(wh, "write", write)
+    warehouse.merge_corrections(wh, _feed(spark, (2, "Failed", 2)), "b")
+    assert {r.tx_id: r.status for r in wh.read("raw_transactions").collect()} == {1: "Success", 2: "Failed"}
+
+
+def test_failed_alerts_do_not_stop_the_load(spark, source, monkeypatch):
+    def fail(*_):
+        raise RuntimeError("alerts failed")
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="ledgerline-wh-"))
+    warehouse.load_raw_exports(wh, source)
+    monkeypatch.setattr(warehouse.quality, "dq_alerts", fail)
+    with pytest.raises(RuntimeError, match="alerts failed"):
+        warehouse.build_warehouse(wh, AS_OF)
+    assert wh.count("dm_sales_performance") > 0 and not wh.has("dq_alerts")
+
+
+def test_jobs_keep_their_tables_in_the_named_warehouse(spark, source):
+    root = tempfile.mkdtemp(prefix="ledgerline-wh-")
+    spark.conf.set("ledgerline.warehouse", root)
+    try:
+        built = {r.relation: r.row_count for r in jobs.build_warehouse(spark, source).collect()}
+        before = {p: os.path.getmtime(p) for p in glob.glob(f"{root}/**", recursive=True)}
+        views = {r.view_name: r.row_count for r in jobs.register_report_views(spark, source).collect()}
+        assert before == {p: os.path.getmtime(p) for p in glob.glob(f"{root}/**", recursive=True)}
+        assert views == {name: built[name] for name in warehouse.VIEWS}
+        assert jobs.staging_rejects(spark, source).count() == Warehouse(spark, root).count("staging_rejects")
+    finally:
+        spark.conf.unset("ledgerline.warehouse")
+
+
 def test_mrr_snapshot_rerun_replaces_only_its_date(spark, source):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="ledgerline-wh-"))
     warehouse.load_raw_exports(wh, source)
