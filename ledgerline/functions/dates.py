@@ -38,3 +38,9 @@ def date_of_month_index(col) -> Column:
 def utc_date(col) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_c(col)) / 86400).cast("int"))
+
+
+def utc_text(col) -> Column:
+    """A timestamp's date and time in UTC as text, whatever the session time zone."""
+    seconds = (F.unix_micros(_c(col)).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)).cast("string")

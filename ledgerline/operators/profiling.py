@@ -5,21 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import utc_text
+
 
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     """Row, NULL and distinct counts and least and greatest value (in the
-    column's own order, rendered as text) of every column of one table.
+    column's own order, as text, times in UTC) of every column of one table.
 
     One aggregate computes every column's counts in a single scan; the wide
     result is then unpivoted into one row per column."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, name in enumerate(df.columns):
         c = F.col(name)
+        text = utc_text if df.schema[name].dataType.typeName() == "timestamp" else lambda x: x.cast("string")
         aggs += [
             F.count_if(c.isNull()).alias(f"_null{i}"),
             F.countDistinct(c).alias(f"_dist{i}"),
-            F.min(c).cast("string").alias(f"_min{i}"),
-            F.max(c).cast("string").alias(f"_max{i}"),
+            text(F.min(c)).alias(f"_min{i}"),
+            text(F.max(c)).alias(f"_max{i}"),
         ]
     wide = df.agg(*aggs)
     per_column = F.array(*[

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline import jobs
 from ledgerline.functions.text import UNICODE_WHITE_SPACE
 from ledgerline.operators import entity
+from ledgerline.operators.profiling import profile_table
 from ledgerline.plans.layers import Layers
 from ledgerline.schemas import RAW_CUSTOMERS
 from ledgerline.sources.exports import read_exports
@@ -154,3 +155,13 @@ def test_name_clusters_follow_a_long_chain(spark):
     rows = [(label[i], f"name {k}", "US", None) for i in range(n) for k in (i, i + 1)]
     found = entity.customer_name_clusters(spark.createDataFrame(rows, RAW_CUSTOMERS))
     assert found.groupBy("cluster_id", "cluster_size").count().collect() == [(0, n, n)]
+
+
+def test_profile_times_are_in_utc(spark):
+    times = spark.sql("SELECT explode(array(timestamp_micros(0), timestamp_micros(1741000000500000), NULL)) AS at")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        row = profile_table(times, "times").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert (row.min_text, row.max_text) == ("1970-01-01 00:00:00", "2025-03-03 11:06:40.5")
