@@ -27,8 +27,8 @@ from ledgerline.operators.components import connected_components
 from ledgerline.session import scratch_path
 
 SIMILARITY = 0.8
-#: Shorter lines stay: headings, list marks and table cells repeat for good reason.
-LEAST_WORDS = 5
+#: Below so many words only equal lines are similar enough, and those meet as copies.
+LEAST_WORDS = 4
 #: Entries of the table of word counts, and bits of the one of documents.
 COUNTED, MARKED = 1 << 18, 1 << 24
 
@@ -45,23 +45,24 @@ def overlap(n, m):
 
 
 def _lines(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray):
-    """(row, line, n, words, begin) of lines long enough: their different
-    words as numbers, rarest first, and where each line's begin."""
+    """(row, line, n, kind, words, begin) of lines with words: a hash that copies
+    share, their different words as numbers, rarest first, and where each line's begin."""
     breaks = np.flatnonzero(data == 10) + 1
     edges = np.union1d(bounds, breaks)
     found = words(data, edges, ALPHANUMERIC)
     hashes = word_hashes(found)
     low = np.uint64(HASH_BITS)
     number = rarity[hashes % np.uint64(COUNTED)] << low | hashes >> np.uint64(64 - HASH_BITS)
-    keyed = np.sort(found.row.astype(np.uint64) << np.uint64(HASH_BITS + 6) | number)
-    keyed = keyed[np.concatenate(([True], keyed[1:] != keyed[:-1]))[: len(keyed)]]
-    at = (keyed >> np.uint64(HASH_BITS + 6)).astype(np.int64)
-    n = np.bincount(at, minlength=len(edges))
-    keyed, at = keyed[n[at] >= LEAST_WORDS], at[n[at] >= LEAST_WORDS]
+    order = np.argsort(found.row.astype(np.uint64) << np.uint64(HASH_BITS + 6) | number)
+    at, number, hashes = found.row[order], number[order], hashes[order]
+    new = np.concatenate(([True], (at[1:] != at[:-1]) | (number[1:] != number[:-1])))[: len(at)]
+    at, number, hashes = at[new], number[new], hashes[new]
     line, begin = np.unique(at, return_index=True)
     row = np.searchsorted(bounds, edges[line], side="right") - 1
     within = line - np.searchsorted(edges, bounds[row])
-    return row, within, n[line], keyed & np.uint64((1 << HASH_BITS + 6) - 1), begin
+    n = np.diff(begin, append=len(at))
+    kind = mix(np.add.reduceat(mix(hashes), begin) + n.astype(np.uint64)) if len(at) else hashes
+    return row, within, n, kind.view(np.int64), number, begin
 
 
 def _parities(numbers: np.ndarray, line: np.ndarray, lines: int, width: int) -> np.ndarray:
@@ -160,8 +161,10 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     from 0; ``key`` is ``document_key()``.
 
     A line goes if an earlier one has the same or similar words, whether or not
-    that one stays.  Lines come in the order of doc_id (null last), of the text's
-    hash, and in the text.  Rows that repeat both id and text are one document.
+    that one stays.  Lines of any length count; those without a letter or digit, such
+    as blank ones, have no words to compare and stay.  Lines come in the order of
+    doc_id (null last), of the text's hash, and in the text.  Rows that repeat both
+    id and text are one document.
     """
     spark = documents.sparkSession
     keyed = documents.select("doc_id", "text", document_key().alias("key"))
@@ -173,15 +176,14 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
             if marked is not None:
                 batch = batch.filter(pa.array(marked.value[batch["key"].to_numpy() % MARKED]))
             for first, _, data, bounds in slices(batch["text"]):
-                row, line, n, numbers, begin = _lines(data, bounds, rarity.value)
+                row, line, n, kind, numbers, begin = _lines(data, bounds, rarity.value)
                 if not len(row):
                     continue
-                kind = mix(np.add.reduceat(mix(numbers), begin) + n.astype(np.uint64)).view(np.int64)
                 of, long = np.repeat(np.arange(len(n)), n), n > LONG
                 bitmap = _parities(numbers, of, len(n), 1)[:, 0].view(np.int64)
                 more = np.where(long[:, None], _parities(np.where(long[of], numbers, np.uint64(0)), of, len(n), 3), np.uint64(0)).view(np.int64)
                 if marked is None:
-                    taken = _prefix(n)
+                    taken = np.where(n < LEAST_WORDS, 0, _prefix(n))
                     # A line's copies would only meet each other: one of each batch is enough.
                     fresh = np.zeros(len(kind), dtype=bool)
                     fresh[np.unique(kind, return_index=True)[1]] = True

@@ -57,8 +57,14 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     near = " ".join([*line.split()[:-2], "new", "end"])
     texts = [f"{line}\n{other}", f"short line\n{near}", f"{other}\nshort line", *ODD]
     rows = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(documents(spark, texts)).collect()}
-    assert [rows[i] for i in range(3)] == [texts[0], "short line", "short line"]
-    assert [rows[i] for i in range(3, len(texts))] == ODD
+    assert [rows[i] for i in range(3)] == [texts[0], "short line", ""]
+    assert [rows[i] for i in range(3, len(texts))] == ["" if i == ODD.index("one") + 1 else t for i, t in enumerate(ODD)]
+
+
+def test_repeated_lines_of_few_words_go(spark):
+    texts = ["One.\n\nred fox\na b c\nk l m n", "one\n\nred dog\nc, b, a\nk l m n o", "Red fox!\na b d\nk l m x\n\none"]
+    rows = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(3)] == [texts[0], "\nred dog", "a b d\nk l m x\n"]
 
 
 def test_simhash_components_match_all_pairs(spark):
