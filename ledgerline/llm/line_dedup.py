@@ -15,6 +15,7 @@ lines agree on gives the same matches.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ COUNTED, MARKED = 1 << 18, 1 << 24
 
 #: Bits of a word's number below its rarity.
 HASH_BITS = 38
+#: Lines whose numbers fit into a 64-bit key above a word's.
+RUN = 1 << 64 - HASH_BITS - 6
 
 #: Lines of more words have a second bitmap, of three numbers, as theirs fills up.
 LONG = 100
@@ -53,7 +56,10 @@ def _lines(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray):
     hashes = word_hashes(found)
     low = np.uint64(HASH_BITS)
     number = rarity[hashes % np.uint64(COUNTED)] << low | hashes >> np.uint64(64 - HASH_BITS)
-    order = np.argsort(found.row.astype(np.uint64) << np.uint64(HASH_BITS + 6) | number)
+    keyed = found.row.astype(np.uint64) << np.uint64(HASH_BITS + 6) | number
+    # The key has room for so many lines; more are sorted in runs.
+    runs = np.searchsorted(found.row, np.arange(0, len(edges) + RUN, RUN))
+    order = np.concatenate([a + np.argsort(keyed[a:b]) for a, b in pairwise(runs.tolist())])
     at, number, hashes = found.row[order], number[order], hashes[order]
     new = np.concatenate(([True], (at[1:] != at[:-1]) | (number[1:] != number[:-1])))[: len(at)]
     at, number, hashes = at[new], number[new], hashes[new]
@@ -239,8 +245,10 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """
     found = repeated_lines(documents)
     removed = found["removed"]
-    lines = F.filter(F.split(documents["text"], "\n"), lambda x, i: ~F.array_contains(removed, i.cast("long")))
-    text = F.when(removed.isNull(), documents["text"]).otherwise(F.array_join(lines, "\n"))
+    # The difference of two sets takes one pass, however many lines go.
+    left = lambda lines: F.array_except(F.sequence(F.lit(0).cast("long"), F.size(lines) - F.lit(1).cast("long")), removed)
+    kept = lambda lines: F.array_join(F.transform(left(lines), lambda i: F.get(lines, i.cast("int"))), "\n")
+    text = F.when(removed.isNull(), documents["text"]).otherwise(F.transform(F.array(F.split(documents["text"], "\n")), kept)[0])
     after = {c: documents[c] for c in documents.columns} | {"text": text}
     if "n_chars" in after:
         after["n_chars"] = F.when(removed.isNull(), documents["n_chars"]).otherwise(F.length(text))

@@ -67,6 +67,13 @@ def test_repeated_lines_of_few_words_go(spark):
     assert [rows[i] for i in range(3)] == [texts[0], "\nred dog", "a b d\nk l m x\n"]
 
 
+def test_repeated_lines_of_a_text_of_over_a_million_lines(spark):
+    """Lines 2**20 apart in one text are still different lines."""
+    lines = ["first in line", *["-"] * (2**20 - 1), "red fox", *(f"w{i}" for i in range(20000)), "red fox", *(f"w{i}" for i in range(20000))]
+    rows = line_dedup.drop_repeated_lines(documents(spark, ["\n".join(lines), "red fox\nblue fox"])).orderBy("doc_id").collect()
+    assert rows[0].text == "\n".join(lines[: 2**20 + 20001]) and rows[1].text == "blue fox"
+
+
 def test_simhash_components_match_all_pairs(spark):
     base = sentence(8, 300).split()
     texts = [*ODD, *(" ".join([*base[:i], "x", *base[i + 1:]]) for i in range(0, 300, 10)), *map(sentence, range(20, 60))]
