@@ -103,9 +103,10 @@ def _spanning_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Ite
 
 
 def near_duplicates(fingerprinted: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Adds ``component_id``, the smallest doc_id that links reach, to rows of
-    ``doc_id`` and ``fingerprint``.
+    """Adds ``component_id``, the smallest doc_id that links reach, and ``root``, a
+    fingerprint, to rows of ``doc_id`` and ``fingerprint``.
 
+    Only ``root`` tells components apart, as unrelated documents may share a doc_id.
     Equal fingerprints are linked.  A null doc_id takes part but names no
     component, unless all others in it are null too; then the name is null.
     """
@@ -115,10 +116,10 @@ def near_duplicates(fingerprinted: DataFrame, max_distance: int = MAX_DISTANCE)
     links = dealt.mapInArrow(partial(_spanning_links, max_distance=max_distance), "a long, b long")
     found = connected_components(links, "a", "b")
     rooted = nodes.join(found, nodes["fingerprint"] == found["node"], "left").select(
-        "fingerprint", "_first", F.coalesce("component", "fingerprint").alias("_root")
+        "fingerprint", "_first", F.coalesce("component", "fingerprint").alias("root")
     )
-    named = rooted.groupBy("_root").agg(F.min("_first").alias("component_id"))
-    return fingerprinted.join(rooted.join(named, "_root").select("fingerprint", "component_id"), "fingerprint")
+    named = rooted.groupBy("root").agg(F.min("_first").alias("component_id"))
+    return fingerprinted.join(rooted.join(named, "root").select("fingerprint", "component_id", "root"), "fingerprint")
 
 
 def components(documents: DataFrame, shingle: int = SHINGLE, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -128,20 +129,18 @@ def components(documents: DataFrame, shingle: int = SHINGLE, max_distance: int =
     rows each return.  Columns other than doc_id and text are ignored.
     """
     checkpoint_root(documents.sparkSession)
-    return near_duplicates(fingerprints(documents, [F.col("doc_id")], shingle).checkpoint(), max_distance)
+    return near_duplicates(fingerprints(documents, [F.col("doc_id")], shingle).checkpoint(), max_distance).drop("root")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``documents`` with one row of each component: that of the smallest
     doc_id (null last), and of rows that repeat it, one."""
     checkpoint_root(documents.sparkSession)
-    text = F.xxhash64(F.coalesce("text", F.lit("")))
+    text = F.xxhash64("text", F.col("text").isNull())
     found = near_duplicates(fingerprints(documents, [F.col("doc_id"), text.alias("_hash")], shingle).checkpoint(), max_distance)
-    rows = found.groupBy("component_id", "doc_id", "_hash", "fingerprint").agg(F.count(F.lit(1)).alias("_rows"))
-    # Components without any doc_id have no name; there each fingerprint keeps a row.
-    group = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
+    rows = found.groupBy("root", "doc_id", "_hash").agg(F.count(F.lit(1)).alias("_rows"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("null"), "doc_id", "_hash", "_rows")).alias("_kept")
-    kept = rows.groupBy("component_id", group.alias("_group")).agg(first).select(
+    kept = rows.groupBy("root").agg(first).select(
         F.col("_kept.doc_id").alias("_id"), F.col("_kept._hash").alias("_hash"), F.col("_kept._rows").alias("_rows")
     ).checkpoint()
     same = documents["doc_id"].eqNullSafe(kept["_id"]) & (text == kept["_hash"])

@@ -90,6 +90,20 @@ def test_simhash_components_match_all_pairs(spark):
     assert sorted(r.doc_id for r in simhash.drop_near_duplicates(repeated).collect()) == sorted(set(label))
 
 
+def test_near_duplicates_are_told_apart_without_ids(spark):
+    """Unrelated texts that share an id all stay; near copies without one leave one."""
+    base = sentence(8, 300).split()
+    shared = [(7, sentence(i)) for i in range(100, 130)]
+    near = [(None, " ".join([*base[:i], "x", *base[i + 1:]])) for i in range(0, 300, 10)]
+    prints = [simhash.fingerprint(t) for _, t in near]
+    close = [t for (_, t), p in zip(near, prints) if (p ^ prints[0]).bit_count() <= 4]
+    assert len({simhash.fingerprint(t) for t in close}) > 1
+    table = spark.createDataFrame([*shared, *((None, t) for t in close), (None, None), (None, "")], "doc_id long, text string")
+    rows = simhash.drop_near_duplicates(table).collect()
+    assert sorted(r.text for r in rows if r.doc_id == 7) == sorted(t for _, t in shared)
+    assert sum(r.text in close for r in rows) == 1 and len(rows) == len(shared) + 2
+
+
 def test_shards_keep_copies_together_at_equal_bytes(spark):
     texts = [*ODD[:-1], *(sentence(i, 20 + i % 50) for i in range(400)), *[sentence(9)] * 50]
     rows = sharding.shard_by_bytes(documents(spark, texts), 8).collect()
