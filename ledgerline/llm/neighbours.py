@@ -63,9 +63,10 @@ def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
                 about = (small @ small_b[cols].T) * scale[:, None] * scale_b[cols]
                 error = length * lost_b[cols].max() + lost * (length_b[cols] + lost_b[cols]).max()
                 error += 1e-6 * length * length_b[cols].max()
-                # One more than k, as a query may meet itself.
-                if about.shape[1] > k:
-                    floor = np.maximum(floor, np.partition(about, -k - 1, axis=1)[:, -k - 1] - error)
+                # A query may meet its own id any number of times; that takes no place.
+                about[own[rows, None] == ids[cols]] = -np.inf
+                if about.shape[1] >= k:
+                    floor = np.maximum(floor, np.partition(about, -k, axis=1)[:, -k] - error)
                 q, c = np.nonzero(about >= (floor - error)[:, None])
                 other = own[i + q] != ids[j + c]
                 q, c = q[other], c[other]

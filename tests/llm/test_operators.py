@@ -203,6 +203,17 @@ def test_neighbours_match_brute_force(spark):
         assert [r.vec_id for r in sorted(rows) if r.query_id == q] == best
 
 
+def test_a_repeated_query_takes_no_neighbour_s_place():
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(200, 16))
+    ids = np.concatenate([np.zeros(30, np.int64), np.arange(1, 171)])
+    vectors[:30] = 10 * vectors[0]
+    table = lambda rows: pa.table({"id": ids[rows], "key": ids[rows], "vector": vectors[rows].tolist()})
+    found = neighbours._search(table(slice(0, 1)), table(slice(None)), 5)
+    order = np.argsort(-(vectors[30:] @ vectors[0]))[:5]
+    assert sorted(found["vec_id"].to_pylist()) == sorted(ids[30:][order].tolist())
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"aa": ["kala", "talo", "vesi", "kissa"], "bb": ["strom", "krk", "prst", "vlk"]}
     text = lambda lang, seed: " ".join(random.Random(seed).choices(words[lang], k=30))
