@@ -84,17 +84,21 @@ def _present(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _sketches(column: pa.Array) -> np.ndarray:
     """Four values for each text that near copies tend to share: the least of
-    its three-word runs' hashes, hashed in four ways."""
+    its three-word runs' hashes, hashed in four ways.  A shorter text has those of
+    all its words together."""
     least = np.zeros((len(column), 4), dtype=np.int64)
     for first, last, data, bounds in slices(column):
         w = words(data, bounds, ALPHANUMERIC)
-        runs = gram_hashes(word_hashes(w), 3)
+        hashes, whole = word_hashes(w), np.zeros(last - first, dtype=np.uint64)
+        np.add.at(whole, w.row, hashes)
+        runs = gram_hashes(hashes, 3)
         inside = w.row[: len(runs)] == w.row[2:]
         row, runs = w.row[: len(runs)][inside], runs[inside]
         filled, begin = np.unique(row, return_index=True)
-        least[first:last] = -1 - np.arange(first, last)[:, None]
-        for k in range(4 if len(filled) else 0):
-            least[first + filled, k] = np.minimum.reduceat(mix(runs + np.uint64(k)) >> np.uint64(1), begin)
+        for k in range(4):
+            least[first:last, k] = mix(whole + np.uint64(k)) >> np.uint64(1)
+            if len(filled):
+                least[first + filled, k] = np.minimum.reduceat(mix(runs + np.uint64(k)) >> np.uint64(1), begin)
     return least
 
 

@@ -241,6 +241,11 @@ def test_toxicity_ignores_which_group_is_named():
     assert fair[2] > 0.3 and fair[2] > fair[3]
 
 
+def test_short_texts_are_copies_only_if_their_words_are_equal():
+    one, other = (toxicity._sketches(pa.array(x)) for x in (["good day", "thanks"], ["so what", "Good day!", sentence(1)]))
+    assert toxicity._distinct(np.concatenate([one, other])).tolist() == [0, 1, 2, 4]
+
+
 def test_empty_tables(spark, tokenizer):
     none = documents(spark, ["x"]).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
