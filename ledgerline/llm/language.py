@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.text import LOWER, slices
 
-#: Bytes of labelled text per language, at most, and characters taken from a document.
+#: Bytes of labelled text per language, at most, and characters taken from a document
+#: if the language has documents enough.
 SAMPLE, PASSAGE = 16_000, 100
 #: Bytes parsed from a fresh start.
 SEGMENT = 256
@@ -89,16 +90,22 @@ def fit(samples: dict[str, str]) -> Model:
 def train(labelled: DataFrame, sample: int = SAMPLE, passage: int = PASSAGE) -> Model:
     """Fits on rows of ``text`` and ``lang``; a null in either leaves a row out.
 
-    Of each language about ``sample / passage`` documents are drawn by a hash,
-    and from each a passage whose place another hash decides.
+    Of each language's different texts so many are drawn by a hash that passages of
+    ``passage`` characters fill the sample, and another hash decides each passage's
+    place.  If all texts together are too few for that, all are drawn and the
+    passages are longer, up to whole texts.
     """
     rows = labelled.where("lang is not null and text is not null and length(text) > 0").select("lang", "text")
     chance = lambda seed: F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
-    share = rows.groupBy("lang").count().select("lang", (sample / passage / F.col("count")).alias("_share"))
-    start = F.floor(chance(2) * F.greatest(F.length("text") - passage + 1, F.lit(1))).cast("int") + 1
+    texts = rows.select("lang", F.xxhash64("text").alias("_hash"), F.length("text").alias("_length")).distinct()
+    total = lambda size: F.sum(F.least("_length", F.lit(size)))
+    sizes = [passage << i for i in range((sample // passage).bit_length())]
+    enough = F.coalesce(*(F.when(total(size) >= sample, size) for size in sizes), F.lit(sample))
+    share = texts.groupBy("lang").agg(enough.alias("_passage"), (sample / total(passage)).alias("_share"))
+    start = F.floor(chance(2) * F.greatest(F.length("text") - F.col("_passage") + 1, F.lit(1))).cast("int") + 1
     drawn = rows.join(F.broadcast(share), "lang").where(chance(1) < F.col("_share"))
     passages: dict[str, list[str]] = {}
-    for lang, text in drawn.select("lang", F.substr("text", start, F.lit(passage)).alias("text")).distinct().collect():
+    for lang, text in drawn.select("lang", F.substr("text", start, "_passage").alias("text")).distinct().collect():
         passages.setdefault(lang, []).append(text)
     return fit({k: " ".join(sorted(v))[:sample] for k, v in passages.items()})
 

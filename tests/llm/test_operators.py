@@ -214,6 +214,14 @@ def test_a_repeated_query_takes_no_neighbour_s_place():
     assert sorted(found["vec_id"].to_pylist()) == sorted(ids[30:][order].tolist())
 
 
+def test_language_samples_are_filled_from_different_texts(spark, monkeypatch):
+    monkeypatch.setattr(language, "fit", lambda samples: samples)
+    rows = [(sentence(0), "copies")] * 5000 + [(sentence(i), "copies") for i in range(1, 300)]
+    rows += [(sentence(i, 5000), "few") for i in range(2)] + [("only this", "short")]
+    found = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(found["copies"]) > 12_000 and len(found["few"]) == 16_000 and found["short"] == "only this"
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"aa": ["kala", "talo", "vesi", "kissa"], "bb": ["strom", "krk", "prst", "vlk"]}
     text = lambda lang, seed: " ".join(random.Random(seed).choices(words[lang], k=30))
