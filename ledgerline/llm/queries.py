@@ -11,10 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm import alignment as _alignment
 from ledgerline.llm import decontamination as _decontamination
 from ledgerline.llm import language as _language
 from ledgerline.llm import line_dedup as _line_dedup
 from ledgerline.llm import neighbours as _neighbours
+from ledgerline.llm import ordered_packing as _ordered_packing
 from ledgerline.llm import packing as _packing
 from ledgerline.llm import scoring as _scoring
 from ledgerline.llm import sharding as _sharding
@@ -32,7 +34,11 @@ ORDER_KEY = 20240607
 
 def tokenizer_file() -> str:
     """The tokenizer that sequences are made with."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return _tokenizer("word_bpe_49k.json")
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -112,3 +118,14 @@ def training_order(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that an earlier line resembles."""
     return _line_dedup.drop_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "text")
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a byte-level tokenizer and one of pieces cut each document alike."""
+    documents = _table(spark, folder, "documents")
+    return _alignment.link_report(documents, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+
+
+def sequences_in_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of all documents, in their order, in sequences of up to 2048 tokens."""
+    return _ordered_packing.pack_in_order(_table(spark, folder, "documents"), tokenizer_file())
