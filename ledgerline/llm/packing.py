@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.numbering import number_in_groups
 from ledgerline.llm.tokens import encoder
+from ledgerline.session import checkpoint_root
 
 CAPACITY = 2048
 #: Follows each document.
@@ -100,8 +101,13 @@ def pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_
 
 
 def pack(cut: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Adds ``sequence_id`` and ``offset`` to rows with a ``length``."""
-    ranked = number_in_groups(cut, "length", ["doc_id", "piece", "start"], "_rank")
+    """Adds ``sequence_id`` and ``offset`` to rows with a ``length``.
+
+    The rows are saved in the checkpoint folder before they are sorted, as a sort by
+    range reads its input twice and theirs comes from a tokenizer.
+    """
+    checkpoint_root(cut.sparkSession)
+    ranked = number_in_groups(cut.checkpoint(), "length", ["doc_id", "piece", "start"], "_rank")
     counts = {r["length"]: r["n"] for r in ranked.groupBy("length").agg(F.max("_rank").alias("n")).collect()}
     runs = cut.sparkSession.sparkContext.broadcast(plan({k: n + 1 for k, n in counts.items()}, capacity))
 
