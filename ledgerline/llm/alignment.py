@@ -106,7 +106,7 @@ class Memory:
     def learn(self, texts: list[bytes]) -> None:
         found = self.tokenizer.encode([t.decode() for t in texts])
         spelled = self.tokenizer.spelled
-        whole = [b"".join([spelled[i] for i in ids]) == t for ids, t in zip(found, texts, strict=True)]
+        whole = np.array([b"".join([spelled[i] for i in ids]) == t for ids, t in zip(found, texts, strict=True)], dtype=bool)
         self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum([len(ids) for ids in found], dtype=np.int64)])
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32)])
         self.whole = np.concatenate([self.whole, whole])

@@ -125,6 +125,15 @@ def test_alignment_matches_encoding_whole_texts(spark, folder):
         assert (r.groups_sha256 == "") == (not links)
 
 
+def test_alignment_of_known_words_only(folder):
+    """Later texts may hold nothing new."""
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as a, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as b:
+        aligner = alignment.Aligner(a.read(), b.read())
+    text = np.frombuffer(b"one two one", dtype=np.uint8)
+    first, again, none = (aligner.align(text[:n], np.array([0, n])) for n in (11, 11, 0))
+    assert first[3].to_pylist() == again[3].to_pylist() != none[3].to_pylist() == [""]
+
+
 def test_cheapest_windows_match_trial_of_all_cuts():
     draw = random.Random(4)
 
