@@ -19,7 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.text import ALPHANUMERIC, mix, slices, word_hashes, words
@@ -30,8 +30,9 @@ from ledgerline.session import scratch_path
 SIMILARITY = 0.8
 #: Below so many words only equal lines are similar enough, and those meet as copies.
 LEAST_WORDS = 4
-#: Entries of the table of word counts, and bits of the one of documents.
-COUNTED, MARKED = 1 << 18, 1 << 24
+#: Entries of the table of word counts, bits of those of documents and lines, and lines
+#: that a task remembers to leave out their copies.
+COUNTED, MARKED, RECENT = 1 << 18, 1 << 24, 1 << 16
 
 #: Bits of a word's number below its rarity.
 HASH_BITS = 38
@@ -104,7 +105,7 @@ def _rarity(documents: DataFrame) -> np.ndarray:
     return rarity
 
 
-MORE = ["bits0", "bits1", "bits2"]
+BITS = ["bitmap", "more0", "more1", "more2"]
 
 
 def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,21 +113,24 @@ def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not (batches := list(batches)):
         return
     table = pa.Table.from_batches(batches)
-    tile = table["tile"].to_numpy()
-    order = np.argsort(tile, kind="stable")
-    tile, kind, n, rest, bitmap = (table[c].to_numpy()[order] for c in ("tile", "kind", "n", "rest", "bitmap"))
-    bitmap, more = bitmap.view(np.uint64), [table[c].to_numpy()[order].view(np.uint64) for c in MORE]
+    # By length, so that each line's partners of fitting length follow it.
+    order = np.lexsort((table["n"].to_numpy(), table["tile"].to_numpy()))
+    tile, kind, n, rest = (table[c].to_numpy()[order] for c in ("tile", "kind", "n", "rest"))
+    bitmap, *more = (table[c].to_numpy()[order].view(np.uint64) for c in BITS)
+
+    def within(a, b):
+        return n[a] >= SIMILARITY * n[b] - 1e-9
 
     def linked(a, b):
         shared = overlap(n[a], n[b])
         differ = n[a] + n[b] - 2 * shared
-        fit = (np.minimum(n[a], n[b]) >= SIMILARITY * np.maximum(n[a], n[b]) - 1e-9) & (1 + np.minimum(rest[a], rest[b]) >= shared)
+        fit = 1 + np.minimum(rest[a], rest[b]) >= shared
         fit &= np.bitwise_count(bitmap[a] ^ bitmap[b]) <= differ
         long = fit & (np.minimum(n[a], n[b]) > LONG)
         fit[long] = sum(np.bitwise_count(x[a[long]] ^ x[b[long]]).astype(np.int64) for x in more) <= differ[long]
         return fit
 
-    pairs = kind[spanning_pairs(tile, linked)]
+    pairs = kind[spanning_pairs(tile, linked, within)]
     pairs = pairs[pairs[:, 0] != pairs[:, 1]]
     yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
@@ -162,6 +166,16 @@ def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.int64())], names=["kind"])
 
 
+def _marks(rows: DataFrame, number: Column) -> np.ndarray:
+    """A table of fixed size that is true wherever one of these numbers falls."""
+    mark = F.pmod(number, F.lit(MARKED))
+    pages = rows.groupBy(F.shiftright(mark, 15).alias("page")).agg(F.bitmap_construct_agg(mark.bitwiseAND(32767)).alias("bits"))
+    marks = np.zeros(MARKED // 8, dtype=np.uint8)
+    for page, bits in pages.collect():
+        marks[page * 4096 : (page + 1) * 4096] = np.frombuffer(bits, dtype=np.uint8)
+    return np.unpackbits(marks, bitorder="little").astype(bool)
+
+
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """(key, removed): for each document with lines to remove, their numbers
     from 0; ``key`` is ``document_key()``.
@@ -178,58 +192,66 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     doc_id = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}"
 
     def scan(batches, marked=None):
+        # At first, each place holds the number of another place.
+        recent = np.arange(1, RECENT + 1)
         for batch in batches:
             if marked is not None:
-                batch = batch.filter(pa.array(marked.value[batch["key"].to_numpy() % MARKED]))
+                batch = batch.filter(pa.array(marked.value[0][batch["key"].to_numpy() % MARKED]))
             for first, _, data, bounds in slices(batch["text"]):
                 row, line, n, kind, numbers, begin = _lines(data, bounds, rarity.value)
+                if marked is not None:
+                    used = marked.value[1][(batch["key"].to_numpy()[row + first] ^ line) % MARKED]
+                    numbers, row, line, kind = numbers[np.repeat(used, n)], row[used], line[used], kind[used]
+                    n = n[used]
                 if not len(row):
                     continue
-                of, long = np.repeat(np.arange(len(n)), n), n > LONG
-                bitmap = _parities(numbers, of, len(n), 1)[:, 0].view(np.int64)
-                more = np.where(long[:, None], _parities(np.where(long[of], numbers, np.uint64(0)), of, len(n), 3), np.uint64(0)).view(np.int64)
                 if marked is None:
+                    of, long = np.repeat(np.arange(len(n)), n), n > LONG
+                    bits = np.concatenate([_parities(numbers, of, len(n), 1), np.where(long[:, None], _parities(np.where(long[of], numbers, np.uint64(0)), of, len(n), 3), np.uint64(0))], axis=1)
                     taken = np.where(n < LEAST_WORDS, 0, _prefix(n))
-                    # A line's copies would only meet each other: one of each batch is enough.
+                    # A line's copies would only meet each other, so those just seen are left out.
                     fresh = np.zeros(len(kind), dtype=bool)
                     fresh[np.unique(kind, return_index=True)[1]] = True
+                    fresh &= recent[kind % RECENT] != kind
+                    recent[kind % RECENT] = kind
                     taken = np.where(fresh, taken, 0)
                     at = np.arange(taken.sum()) + np.repeat(begin - (np.cumsum(taken) - taken), taken)
-                    numbers = numbers[at]
+                    shown, numbers = [pa.array(column) for column in bits.view(np.int64).T.copy()], numbers[at]
                 else:
-                    taken = n
+                    taken, shown = n, []
                 at = pa.array(row + first)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(at), batch["key"].take(at), *map(pa.array, (line, kind, n.astype(np.int32), bitmap, *more.T.copy())), _list(pa.array(numbers.view(np.int64)), taken)],
-                    names=["doc_id", "key", "line", "kind", "n", "bitmap", *MORE, "words"],
+                    [batch["doc_id"].take(at), batch["key"].take(at), *map(pa.array, (line, kind, n.astype(np.int32))), _list(pa.array(numbers.view(np.int64)), taken), *shown],
+                    names=["doc_id", "key", "line", "kind", "n", "words", *BITS[: len(shown)]],
                 )
 
-    columns = f"{doc_id}, key long, line long, kind long, n int, bitmap long, bits0 long, bits1 long, bits2 long, words array<long>"
+    columns = f"{doc_id}, key long, line long, kind long, n int, words array<long>"
     folder = scratch_path(spark, "lines")
-    keyed.mapInArrow(scan, columns).write.option("compression", "zstd").parquet(folder)
-    lines = spark.read.parquet(folder)
+
+    def saved(rows: DataFrame, name: str) -> DataFrame:
+        # A saved table's size is known, so joins send small ones to every task.
+        rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    lines = saved(keyed.mapInArrow(scan, columns + "".join(f", {b} long" for b in BITS)), "lines")
     frequent = F.shiftright("word", HASH_BITS) >= int(2 * np.log2(TILE))
-    met = lines.select("kind", "n", "bitmap", *MORE, F.posexplode("words").alias("place", "word"))
-    met = met.select("kind", "n", "bitmap", *MORE, (F.col("n") - F.col("place") - 1).cast("int").alias("rest"), "word")
+    met = lines.select("kind", "n", *BITS, F.posexplode("words").alias("place", "word"))
+    met = met.select("kind", "n", *BITS, (F.col("n") - F.col("place") - 1).cast("int").alias("rest"), "word")
     links = tiles(met, "word", "kind", frequent).drop("word").repartition("tile").mapInArrow(_partners, "a long, b long")
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "kind")
 
-    # The documents where those lines come first, as marks in a table of fixed size.
+    # Lines with copies or partners, and where each comes first.
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "line")
     kinds = lines.groupBy("kind").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
-    sources = groups.join(kinds, "kind").select("component", F.col("first.key").alias("key"), F.col("first.line").alias("line")).checkpoint()
-    mark = F.pmod("key", F.lit(MARKED))
-    pages = sources.groupBy(F.shiftright(mark, 15).alias("page")).agg(F.bitmap_construct_agg(mark.bitwiseAND(32767)).alias("bits"))
-    marks = np.zeros(MARKED // 8, dtype=np.uint8)
-    for page, bits in pages.collect():
-        marks[page * 4096 : (page + 1) * 4096] = np.frombuffer(bits, dtype=np.uint8)
-    marked = spark.sparkContext.broadcast(np.unpackbits(marks, bitorder="little").astype(bool))
+    kinds = saved(kinds.join(groups, "kind", "left").where("copies > 1 or component is not null"), "kinds")
+    sources = kinds.where("component is not null").select("component", F.col("first.key").alias("key"), F.col("first.line").alias("line"))
+    marked = spark.sparkContext.broadcast((_marks(sources, F.col("key")), _marks(sources, F.col("key").bitwiseXOR(F.col("line")))))
     whole = keyed.mapInArrow(lambda batches: scan(batches, marked), columns).join(sources, ["key", "line"]).withColumn("unnamed", F.col("doc_id").isNull())
-    later = tiles(whole.drop("bitmap", *MORE), "component", "kind").repartition("tile").mapInArrow(_later, "kind long").distinct()
+    later = tiles(whole, "component", "kind", counted=sources).repartition("tile").mapInArrow(_later, "kind long").distinct()
 
-    again = kinds.join(later.withColumn("later", F.lit(True)), "kind", "left").where("copies > 1 or later")
+    again = saved(kinds.join(later.withColumn("later", F.lit(True)), "kind", "left").where("copies > 1 or later").select("kind", "first", "later"), "again")
     gone = lines.select("kind", "key", "line", place.alias("here")).join(again, "kind").where("later or here <> first")
-    return gone.groupBy("key").agg(F.collect_set("line").alias("removed"))
+    return saved(gone.groupBy("key").agg(F.collect_set("line").alias("removed")), "removed")
 
 
 def document_key():
@@ -252,5 +274,13 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     after = {c: documents[c] for c in documents.columns} | {"text": text}
     if "n_chars" in after:
         after["n_chars"] = F.when(removed.isNull(), documents["n_chars"]).otherwise(F.length(text))
-    joined = documents.join(found, document_key() == found["key"], "left")
-    return joined.select(*(column.alias(name) for name, column in after.items()))
+    # Only documents that lose lines have to meet their numbers.
+    marks = documents.sparkSession.sparkContext.broadcast(_marks(found, F.col("key")))
+
+    @F.arrow_udf("boolean")
+    def changed(key: pa.Array) -> pa.Array:
+        return pa.array(marks.value[key.to_numpy() % MARKED])
+
+    joined = documents.where(changed(document_key())).join(found, document_key() == found["key"], "left")
+    others = documents.where(~changed(document_key()))
+    return joined.select(*(column.alias(name) for name, column in after.items())).unionAll(others)

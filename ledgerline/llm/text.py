@@ -2,7 +2,7 @@
 
 A batch of texts is one run of UTF-8 bytes with an offset for each row, so
 lower-casing, splitting and hashing need no loop over rows or words.  Callers
-work through a batch in slices of a few megabytes (``slices``), which bounds
+work through a batch in slices of a fixed size (``slices``), which bounds
 memory whatever the length of a text.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; a longer text is a slice of its own.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18
 
 #: Lower-cases A-Z and leaves every other byte.
 LOWER = np.arange(256, dtype=np.uint8)

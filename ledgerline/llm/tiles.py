@@ -14,7 +14,9 @@ TILE = 4096
 FEW = 1 << 16
 
 
-def tiles(df: DataFrame, key: str, by: str, may_be_large: Column | None = None, size: int = TILE) -> DataFrame:
+def tiles(
+    df: DataFrame, key: str, by: str, may_be_large: Column | None = None, size: int = TILE, counted: DataFrame | None = None
+) -> DataFrame:
     """``df`` dealt into tiles, named by the new column ``tile``, such that
     any two rows of equal ``key`` share one.
 
@@ -22,9 +24,11 @@ def tiles(df: DataFrame, key: str, by: str, may_be_large: Column | None = None,
     dealt into parts by the hash of ``by``, and each pair of parts has a tile, so
     its comparisons spread over as many tasks.  Different groups may share a tile.
     ``may_be_large`` is true for all rows of any group above ``size``, if the caller
-    knows that of others already.
+    knows that of others already.  ``counted`` has the groups' rows too, if they are
+    cheaper to count there.
     """
-    large = (df if may_be_large is None else df.where(may_be_large)).groupBy(key).count().where(F.col("count") > size)
+    counted = df if counted is None else counted
+    large = (counted if may_be_large is None else counted.where(may_be_large)).groupBy(key).count().where(F.col("count") > size)
     large = large.select(F.col(key).alias("_key"), F.ceil(F.col("count") / size).alias("_parts")).checkpoint()
     if large.count() <= FEW:
         large = F.broadcast(large)
@@ -37,11 +41,17 @@ def tiles(df: DataFrame, key: str, by: str, may_be_large: Column | None = None,
     )
 
 
-def spanning_pairs(tile: np.ndarray, linked: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+def spanning_pairs(
+    tile: np.ndarray,
+    linked: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    within: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+) -> np.ndarray:
     """Pairs of places that connect all rows which links within a tile connect.
 
     ``tile`` is sorted; ``linked(a, b)`` tells which places of ``a`` are linked to
-    those of ``b``.  A tile gives fewer pairs than it has rows.
+    those of ``b``.  ``within(a, b)``, if given, is false where a place of ``a`` is linked
+    neither to that of ``b`` nor to any behind it in the tile.  A tile gives fewer pairs
+    than it has rows.
     """
     group = np.arange(len(tile))
 
@@ -54,6 +64,8 @@ def spanning_pairs(tile: np.ndarray, linked: Callable[[np.ndarray, np.ndarray],
     pairs, left, step = [], np.arange(len(tile) - 1), 1
     while len(left := left[: np.searchsorted(left, len(tile) - step)]):
         left = left[tile[left] == tile[left + step]]
+        if within is not None:
+            left = left[within(left, left + step)]
         a = left[group[left] != group[left + step]]
         a = a[linked(a, a + step)]
         for i in a.tolist():
