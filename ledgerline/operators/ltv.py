@@ -46,13 +46,18 @@ def monthly_ltv_revenue(
     successful staged payments counted per (sub_id, ``spend_month``) in
     column ``_cnt``.  Linear in the counts, so disjoint sets of payments
     can be credited separately and summed."""
+    owned = success_counts.join(_owners(stg_subscriptions), "sub_id").select(
+        "sub_id", "customer_id", "spend_month", (F.col("_cnt") * F.col("_owner_rows")).alias("_cnt")
+    )
+    return _named_revenue(owned, fact_subscriptions, dim_customers)
+
+
+def _named_revenue(counts: DataFrame, fact_subscriptions: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Revenue per (customer, company name, month) of payments counted per
+    (sub_id, customer_id, ``spend_month``)."""
     credited = (
-        success_counts.join(_owners(stg_subscriptions), "sub_id")
-        .join(_revenue_per_sub(fact_subscriptions), "sub_id")
-        .select(
-            "customer_id", "spend_month",
-            money_times("_sub_rev", F.col("_cnt") * F.col("_owner_rows")).alias("_part"),
-        )
+        counts.join(_revenue_per_sub(fact_subscriptions), "sub_id")
+        .select("customer_id", "spend_month", money_times("_sub_rev", "_cnt").alias("_part"))
         .groupBy("customer_id", "spend_month")
         .agg(F.sum("_part").alias("_rev"))
     )
@@ -102,6 +107,16 @@ def cumulative_ltv_by_customer(
     return running_ltv(monthly)
 
 
+def cumulative_ltv_from_facts(
+    fact_transactions: DataFrame, fact_subscriptions: DataFrame, dim_customers: DataFrame
+) -> DataFrame:
+    """``cumulative_ltv_by_customer`` from the saved star schema alone."""
+    counts = fact_transactions.where(F.col("status") == "Success").groupBy(
+        "sub_id", "customer_id", month_start("tx_date").alias("spend_month")
+    ).agg(F.count(F.lit(1)).alias("_cnt"))
+    return running_ltv(_named_revenue(counts, fact_subscriptions, dim_customers))
+
+
 def customer_ltv_summary(
     stg_transactions: DataFrame, stg_subscriptions: DataFrame, fact_subscriptions: DataFrame
 ) -> DataFrame:

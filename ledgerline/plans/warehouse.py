@@ -1,9 +1,8 @@
 """Warehouse jobs: the only code that writes.
 
-The warehouse is a folder of Parquet tables, one sub-folder per relation,
-optionally registered as external tables of a catalog database.  Every write
-replaces a whole relation (``mode("overwrite")``), so rerunning a job with
-the same inputs, including after a stop midway, leaves identical relations.
+The warehouse is a folder of Parquet tables, optionally named in a catalog
+database.  A write replaces a relation in one step, so rerunning a job with the
+same inputs, including after a stop midway, leaves identical relations.
 Each layer is written before the next one reads it: later layers read the
 saved tables, which cuts lineage and lets a lost executor recompute only
 from the last written layer.
@@ -13,8 +12,11 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
-from collections.abc import Callable, Sequence
+import threading
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,45 +30,120 @@ STAGED = ("stg_customers", "stg_subscriptions", "stg_transactions")
 MODELLED = ("dq_alerts", "dim_customers", "dim_plans", "fact_subscriptions", "fact_transactions",
             "dm_sales_performance")
 VIEWS = ("mrr_by_month", "cumulative_ltv_by_customer")
+JOURNAL = "relation string, folders array<string>, as_of date"
 
 
 class Warehouse:
-    """A warehouse folder and, optionally, the catalog database naming it."""
+    """A warehouse folder and, optionally, the catalog database naming it.
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    Every write goes to a new folder.  A journal of small entries then names the
+    folders that each relation consists of; the newest entry counts.  An entry appears
+    in one step, so readers see a relation as it was or as it is, and a write that
+    stops midway changes nothing.  Folders named by earlier entries stay, and with them
+    every earlier state (``as_published``).  One job at a time may write.
+
+    Views are entries too: a name and the reporting date they were published with.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None, number: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self.fixed = number is not None
+        self._lock = threading.RLock()
+        self._held: dict[str, tuple[list[str], _dt.date | None]] | None = None
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        self._load(number)
+
+    def _load(self, number: int | None = None) -> None:
+        self.number, self._relations = 0, {}
+        try:
+            entries = self.spark.read.schema(JOURNAL + ", number bigint").parquet(self.path("_journal"))
+        except AnalysisException:
+            return
+        upto = entries if number is None else entries.where(F.col("number") <= number)
+        newest = upto.groupBy("relation").agg(F.max_by(F.struct("folders", "as_of", "number"), "number").alias("e"))
+        for row in newest.select("relation", "e.*").collect():
+            self._relations[row["relation"]] = (row["folders"], row["as_of"])
+            self.number = max(self.number, row["number"])
+
+    def as_published(self, number: int) -> Warehouse:
+        """This warehouse as its journal entry ``number`` left it, for reading."""
+        return Warehouse(self.spark, self.root, number=number)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def folders(self, name: str) -> list[str]:
+        """The folders that a table consists of; none if it doesn't exist."""
+        return self._relations.get(name, ([], None))[0]
+
     def read(self, name: str) -> DataFrame:
+        if name in VIEWS and name in self._relations:
+            return _view(self, name, self._relations[name][1])
+        if not self.has(name):
+            raise KeyError(f"{self.root} has no table {name}")
         schema = EXPORT_SCHEMAS.get(name)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(self.path(name))
-
-    def write(self, df: DataFrame, name: str, mode: str = "overwrite") -> None:
-        df.write.mode(mode).parquet(self.path(name))
-        if self.database:
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.database}.{name} USING parquet LOCATION '{self.path(name)}'"
-            )
-            self.spark.catalog.refreshTable(f"{self.database}.{name}")
+        return reader.parquet(*(self.path(folder) for folder in self.folders(name)))
+
+    def save(self, df: DataFrame, name: str) -> str:
+        """Writes rows to a new folder, which belongs to no relation yet."""
+        folder = f"{name}/{uuid.uuid4().hex}"
+        df.write.parquet(self.path(folder))
+        return folder
+
+    def write(self, df: DataFrame, name: str) -> None:
+        """Replaces the table ``name``."""
+        self.publish({name: [self.save(df, name)]})
+
+    def publish(self, tables: dict[str, list[str]], views: dict[str, _dt.date] | None = None) -> None:
+        """Lets relations consist of these folders, and views have these reporting
+        dates, from now on: all of them at once."""
+        if self.fixed:
+            raise ValueError("an earlier state of a warehouse can't be changed")
+        found = {n: (folders, None) for n, folders in tables.items()} | {n: ([], day) for n, day in (views or {}).items()}
+        with self._lock:
+            if self._held is None:
+                rows = [(name, *entry) for name, entry in found.items()]
+                entry = self.spark.createDataFrame(rows, JOURNAL).coalesce(1)
+                entry.write.parquet(self.path(f"_journal/number={self.number + 1}"))
+                self.number += 1
+            else:
+                self._held |= found
+            self._relations |= found
+            if self.database and self._held is None:
+                self._name_in_catalog(tables)
+
+    def _name_in_catalog(self, tables: dict[str, list[str]]) -> None:
+        """A catalog view over the folders of each table, replaced in one step."""
+        for name, folders in tables.items():
+            if not name.startswith("_"):
+                files = " UNION ALL ".join(f"SELECT * FROM parquet.`{self.path(f)}`" for f in folders)
+                self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS {files}")
+
+    @contextmanager
+    def release(self) -> Iterator[None]:
+        """Publishes everything written inside in one step at the end.  Until then only
+        this object sees it; after an error, nobody does."""
+        self._held = {}
+        try:
+            yield
+        except BaseException:
+            self._held = None
+            self._load()
+            raise
+        held, self._held = self._held, None
+        tables = {name: folders for name, (folders, day) in held.items() if day is None}
+        self.publish(tables, {name: day for name, (_, day) in held.items() if day is not None})
 
     def count(self, name: str) -> int:
         return self.read(name).count()
 
     def has(self, *names: str) -> bool:
-        """Whether all these tables have been written."""
-        try:
-            for name in names:
-                self.read(name)
-        except AnalysisException:
-            return False
-        return True
+        """Whether all these relations exist."""
+        return all(name in self._relations for name in names)
 
 
 def run_together(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
@@ -88,8 +165,9 @@ def _counts(spark: SparkSession, label: str, counts: list[tuple[str, int]]) -> D
 
 def create_raw_tables(wh: Warehouse) -> None:
     """Create the three typed raw tables if missing; existing data stays."""
-    for name, schema in RAW_TABLES.items():
-        wh.write(wh.spark.createDataFrame([], schema), name, mode="ignore")
+    missing = [name for name in RAW_TABLES if not wh.has(name)]
+    if missing:
+        wh.publish({name: [wh.save(wh.spark.createDataFrame([], RAW_TABLES[name]), name)] for name in missing})
 
 
 def load_raw_exports(wh: Warehouse, source_dir: str) -> DataFrame:
@@ -108,15 +186,24 @@ def load_raw_exports(wh: Warehouse, source_dir: str) -> DataFrame:
     return _counts(wh.spark, "table_name", [(name, counts[name]) for name in RAW_TABLES])
 
 
+def _view(wh: Warehouse, name: str, as_of: _dt.date) -> DataFrame:
+    """A report over the saved fact and dimension tables."""
+    subscriptions, payments = wh.read("fact_subscriptions"), wh.read("fact_transactions")
+    if name == "mrr_by_month":
+        return revenue.mrr_by_month(subscriptions, payments, as_of)
+    return ltv.cumulative_ltv_from_facts(payments, subscriptions, wh.read("dim_customers"))
+
+
 def publish_report_views(wh: Warehouse, as_of: _dt.date) -> dict[str, DataFrame]:
-    """Register the MRR and cumulative LTV views over the saved tables."""
-    views = {
-        "mrr_by_month": revenue.mrr_by_month(wh.read("fact_subscriptions"), wh.read("fact_transactions"), as_of),
-        "cumulative_ltv_by_customer": ltv.cumulative_ltv_by_customer(
-            wh.read("stg_transactions"), wh.read("stg_subscriptions"),
-            wh.read("fact_subscriptions"), wh.read("dim_customers"),
-        ),
-    }
+    """Publish the MRR and cumulative LTV views over the saved tables, and name
+    them in the session."""
+    wh.publish({}, dict.fromkeys(VIEWS, as_of))
+    return name_report_views(wh)
+
+
+def name_report_views(wh: Warehouse) -> dict[str, DataFrame]:
+    """The published views, as temporary views of the session."""
+    views = {name: wh.read(name) for name in VIEWS}
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return views
@@ -160,9 +247,11 @@ def build_warehouse(wh: Warehouse, as_of: _dt.date) -> DataFrame:
 
 
 def register_report_views(wh: Warehouse, as_of: _dt.date) -> DataFrame:
-    """Publish both views again (e.g. in a new session) over the saved
-    tables, writing nothing.  Returns (view_name, row_count)."""
-    views = publish_report_views(wh, as_of)
+    """Name both views in the session, as of a reporting date, over the saved tables,
+    writing nothing.  Returns (view_name, row_count)."""
+    views = {name: _view(wh, name, as_of) for name in VIEWS}
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
     return _counts(wh.spark, "view_name", [(name, views[name].count()) for name in VIEWS])
 
 
@@ -172,11 +261,7 @@ CORRECTIONS = "_corrections"
 
 
 def _refresh_phase(wh: Warehouse) -> str | None:
-    try:
-        rows = wh.read(REFRESH_STATE).collect()
-    except AnalysisException:
-        return None
-    return rows[0]["phase"] if rows else None
+    return wh.read(REFRESH_STATE).first()["phase"] if wh.has(REFRESH_STATE) else None
 
 
 def _set_refresh_phase(wh: Warehouse, phase: str) -> None:
@@ -206,7 +291,7 @@ def merge_corrections(wh: Warehouse, updates: DataFrame, feed_id: str) -> None:
         _apply_staged(wh)
     feed = hashlib.sha256(feed_id.encode()).hexdigest()[:32]
     corrections.winning_revisions(updates).write.mode("overwrite").parquet(wh.path(f"{CORRECTIONS}/feed={feed}"))
-    known = wh.read(CORRECTIONS).drop("feed")
+    known = wh.spark.read.parquet(wh.path(CORRECTIONS)).drop("feed")
     wh.write(corrections.merge_transaction_updates(wh.read("raw_transactions"), known), REFRESH_STAGE)
     _set_refresh_phase(wh, "merged")
     _apply_staged(wh)

@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.operators import corrections
@@ -70,6 +71,7 @@ def test_register_views_in_new_session(spark, source):
     warehouse.load_raw_exports(wh, source)
     counts = {r.relation: r.row_count for r in warehouse.build_warehouse(wh, AS_OF).collect()}
     fresh = spark.newSession()
+    assert not fresh.catalog.tableExists("mrr_by_month")
     views = {r.view_name: r.row_count for r in warehouse.register_report_views(Warehouse(fresh, wh.root), AS_OF).collect()}
     assert views == {name: counts[name] for name in warehouse.VIEWS}
     assert fresh.table("cumulative_ltv_by_customer").count() == counts["cumulative_ltv_by_customer"]
@@ -116,10 +118,10 @@ def test_stopped_merge_is_finished_by_the_next_feed(spark, monkeypatch, stop_at)
     warehouse.create_raw_tables(wh)
     write = wh.write
 
-    def stopping(df, name, mode="overwrite"):
+    def stopping(df, name):
         if name == stop_at:
             raise RuntimeError("stopped")
-        write(df, name, mode)
+        write(df, name)
 
     monkeypatch.setattr(wh, "write", stopping)
     with pytest.raises(RuntimeError):
@@ -155,6 +157,41 @@ def test_jobs_keep_their_tables_in_the_named_warehouse(spark, source):
         spark.conf.unset("ledgerline.warehouse")
 
 
+def test_stopped_write_keeps_the_table(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="ledgerline-wh-"))
+    wh.write(spark.range(5), "numbers")
+    broken = spark.range(9).select(F.raise_error(F.lit("stopped")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        wh.write(broken, "numbers")
+    assert wh.count("numbers") == Warehouse(spark, wh.root).count("numbers") == 5
+
+
+def test_release_switches_all_relations_at_once(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="ledgerline-wh-"))
+    wh.publish({name: [wh.save(spark.range(1), name)] for name in ("a", "b")})
+    first = wh.number
+    with pytest.raises(RuntimeError), wh.release():
+        wh.write(spark.range(2), "a")
+        raise RuntimeError("stopped")
+    assert wh.count("a") == 1 and wh.number == first
+    with wh.release():
+        wh.write(spark.range(2), "a")
+        assert wh.count("a") == 2 and Warehouse(spark, wh.root).count("a") == 1
+        wh.write(spark.range(2), "b")
+    assert [Warehouse(spark, wh.root).count(n) for n in "ab"] == [2, 2] and wh.number == first + 1
+    before = wh.as_published(first)
+    assert [before.count(n) for n in "ab"] == [1, 1]
+    with pytest.raises(ValueError):
+        before.write(spark.range(3), "a")
+
+
+def test_tables_have_names_in_a_catalog_database(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="ledgerline-wh-"), database="ledgerline_names")
+    for rows in (3, 4):
+        wh.write(spark.range(rows), "numbers")
+        assert spark.newSession().table("ledgerline_names.numbers").count() == rows
+
+
 def test_mrr_snapshot_rerun_replaces_only_its_date(spark, source):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="ledgerline-wh-"))
     warehouse.load_raw_exports(wh, source)
