@@ -28,8 +28,9 @@ from ledgerline.operators import (
     retention,
     revenue,
     sketches,
+    staging,
 )
-from ledgerline.plans import warehouse
+from ledgerline.plans import refresh, warehouse
 from ledgerline.plans.layers import Layers
 from ledgerline.session import checkpoint_root, resolve_as_of, scratch_path, warehouse_path
 from ledgerline.sources.exports import RawExports, read_exports
@@ -409,15 +410,14 @@ def build_warehouse(spark: SparkSession, source_dir: str, as_of=None) -> DataFra
 
 
 def register_report_views(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """Publish the report views from a new session over the saved tables,
-    writing nothing; builds the warehouse first where there is none."""
+    """Name the report views in this session, over the saved tables, writing nothing;
+    builds the warehouse first where there is none."""
     wh = warehouse.Warehouse(spark, warehouse_path(spark))
     day = resolve_as_of(spark, as_of)
     if not wh.has(*warehouse.STAGED, *warehouse.MODELLED):
         warehouse.load_raw_exports(wh, source_dir)
         warehouse.build_warehouse(wh, day)
-    fresh = warehouse.Warehouse(spark.newSession(), wh.root)
-    return warehouse.register_report_views(fresh, day)
+    return warehouse.register_report_views(wh, day)
 
 
 def incremental_warehouse_refresh(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
@@ -427,8 +427,19 @@ def incremental_warehouse_refresh(spark: SparkSession, source_dir: str, as_of=No
     if not warehouse.is_loaded(wh):
         warehouse.load_raw_exports(wh, source_dir)
     updates = read_exports(spark, source_dir).updates
-    feed_id = f"{source_dir.rstrip('/')}/transaction_updates.parquet"
-    return warehouse.incremental_warehouse_refresh(wh, updates, feed_id, resolve_as_of(spark, as_of))
+    return refresh.incremental_warehouse_refresh(wh, updates, resolve_as_of(spark, as_of))
+
+
+def incremental_stg_transactions_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the saved staged payments up to date with the correction feed; one row per
+    slot whose staged payment changed.  Loads and stages the exports first where that has
+    not been done."""
+    wh = warehouse.Warehouse(spark, warehouse_path(spark))
+    if not warehouse.is_loaded(wh):
+        warehouse.load_raw_exports(wh, source_dir)
+    if not wh.has("stg_transactions"):
+        wh.write(staging.stg_transactions(wh.read("raw_transactions")), "stg_transactions")
+    return refresh.refresh_staged_transactions(wh, read_exports(spark, source_dir).updates)
 
 
 def mrr_snapshots(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:

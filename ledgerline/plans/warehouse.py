@@ -11,7 +11,6 @@ from the last written layer.
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -19,17 +18,24 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import corrections, ltv, mart, model, quality, revenue, staging
-from ledgerline.schemas import RAW_TABLES
+from ledgerline.schemas import RAW_TABLES, RAW_TRANSACTIONS, TRANSACTION_UPDATES
 from ledgerline.sources.exports import EXPORT_SCHEMAS, read_export
 
 STAGED = ("stg_customers", "stg_subscriptions", "stg_transactions")
 MODELLED = ("dq_alerts", "dim_customers", "dim_plans", "fact_subscriptions", "fact_transactions",
             "dm_sales_performance")
 VIEWS = ("mrr_by_month", "cumulative_ltv_by_customer")
+# Batches of winning revisions: all of them, those merged into the raw payments, and
+# those that the staged payments hold.
+CORRECTIONS, MERGED, STAGED_CORRECTIONS = "_corrections", "_merged_corrections", "_staged_corrections"
+LOADED = "_loaded"
+# How Spark names the folder of rows without a value.
+NO_PART = "__HIVE_DEFAULT_PARTITION__"
+TABLE_SCHEMAS = {CORRECTIONS: TRANSACTION_UPDATES, "stg_transactions": RAW_TRANSACTIONS}
 JOURNAL = "relation string, folders array<string>, as_of date"
 
 
@@ -84,9 +90,15 @@ class Warehouse:
             return _view(self, name, self._relations[name][1])
         if not self.has(name):
             raise KeyError(f"{self.root} has no table {name}")
-        schema = EXPORT_SCHEMAS.get(name)
+        return self.read_folders(name, self.folders(name))
+
+    def read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        """Rows of some folders of the table ``name``."""
+        schema = EXPORT_SCHEMAS.get(name) or TABLE_SCHEMAS.get(name)
+        if not folders:
+            return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(*(self.path(folder) for folder in self.folders(name)))
+        return reader.parquet(*map(self.path, folders))
 
     def save(self, df: DataFrame, name: str) -> str:
         """Writes rows to a new folder, which belongs to no relation yet."""
@@ -94,6 +106,22 @@ class Warehouse:
         df.write.parquet(self.path(folder))
         return folder
 
+    def save_parts(self, df: DataFrame, name: str, part: Column) -> list[str]:
+        """Like ``save``, with a folder for each value of an integer column."""
+        folder = f"{name}/{uuid.uuid4().hex}"
+        parted = df.withColumn("part", part.cast("int")).hint("rebalance", "part")
+        parted.write.partitionBy("part").parquet(self.path(folder))
+        found = self.spark.read.schema(f"{df.schema.fields[0].name} string, part int").parquet(self.path(folder))
+        parts = sorted((r["part"] for r in found.select("part").distinct().collect()), key=lambda p: (p is None, p))
+        return [f"{folder}/part={NO_PART if p is None else p}" for p in parts]
+
+    def parts(self, name: str) -> dict[int | None, str] | None:
+        """The folder of each part of a table; null if it is saved as a whole."""
+        found = [(folder.rpartition("/part="), folder) for folder in self.folders(name)]
+        if not all(mark for (_, mark, _), _ in found):
+            return None
+        return {None if part == NO_PART else int(part): folder for (_, _, part), folder in found}
+
     def write(self, df: DataFrame, name: str) -> None:
         """Replaces the table ``name``."""
         self.publish({name: [self.save(df, name)]})
@@ -174,14 +202,12 @@ def load_raw_exports(wh: Warehouse, source_dir: str) -> DataFrame:
     """Replace the raw tables with the export files, dirty rows included,
     read with the declared schemas.  Returns (table_name, row_count).
 
-    Corrections merged earlier stay on record, so the next refresh applies
-    them to the new exports too."""
-    create_raw_tables(wh)
-    _set_refresh_phase(wh, "loading")
-    run_together({
-        name: (lambda n=name: wh.write(read_export(wh.spark, source_dir, n), n)) for name in RAW_TABLES
+    The three tables change in one step.  Corrections merged earlier stay on record,
+    so the next refresh applies them to the new exports too."""
+    saved = run_together({
+        name: (lambda n=name: [wh.save(read_export(wh.spark, source_dir, n), n)]) for name in RAW_TABLES
     })
-    _set_refresh_phase(wh, "applied")
+    wh.publish(saved | {LOADED: [], MERGED: []})
     counts = run_together({name: (lambda n=name: wh.count(n)) for name in RAW_TABLES})
     return _counts(wh.spark, "table_name", [(name, counts[name]) for name in RAW_TABLES])
 
@@ -221,7 +247,10 @@ def build_warehouse(wh: Warehouse, as_of: _dt.date) -> DataFrame:
         run_together({
             "stg_customers": lambda: wh.write(staging.stg_customers(raw_c), "stg_customers"),
             "stg_subscriptions": lambda: wh.write(staging.stg_subscriptions(raw_s), "stg_subscriptions"),
-            "stg_transactions": lambda: wh.write(staging.stg_transactions(raw_t), "stg_transactions"),
+            "stg_transactions": lambda: wh.publish({
+                "stg_transactions": [wh.save(staging.stg_transactions(raw_t), "stg_transactions")],
+                STAGED_CORRECTIONS: wh.folders(MERGED),
+            }),
         })
         stg_c, stg_s, stg_t = (wh.read(n) for n in STAGED)
         # The mart derives the subscription fact from the saved staging tables
@@ -255,59 +284,14 @@ def register_report_views(wh: Warehouse, as_of: _dt.date) -> DataFrame:
     return _counts(wh.spark, "view_name", [(name, views[name].count()) for name in VIEWS])
 
 
-REFRESH_STATE = "_refresh_state"
-REFRESH_STAGE = "_refresh_merged_transactions"
-CORRECTIONS = "_corrections"
-
-
-def _refresh_phase(wh: Warehouse) -> str | None:
-    return wh.read(REFRESH_STATE).first()["phase"] if wh.has(REFRESH_STATE) else None
-
-
-def _set_refresh_phase(wh: Warehouse, phase: str) -> None:
-    wh.write(wh.spark.createDataFrame([(phase,)], "phase string"), REFRESH_STATE)
-
-
 def is_loaded(wh: Warehouse) -> bool:
     """Whether the raw tables hold a whole load of the exports."""
-    return _refresh_phase(wh) in ("applied", "merged")
-
-
-def _apply_staged(wh: Warehouse) -> None:
-    wh.write(wh.read(REFRESH_STAGE), "raw_transactions")
-    _set_refresh_phase(wh, "applied")
-
-
-def merge_corrections(wh: Warehouse, updates: DataFrame, feed_id: str) -> None:
-    """Merge a correction feed into raw_transactions.
-
-    The winning revisions of every feed are kept, each feed in a folder of its
-    own, and the newest over all feeds is applied: an older feed that comes
-    late or again never undoes a newer correction.  The merged payments are
-    staged first, then replace raw_transactions, which is thus never read and
-    written by one step.  A run that stopped between the two is finished before
-    anything else, whichever feed it was for."""
-    if _refresh_phase(wh) == "merged":
-        _apply_staged(wh)
-    feed = hashlib.sha256(feed_id.encode()).hexdigest()[:32]
-    corrections.winning_revisions(updates).write.mode("overwrite").parquet(wh.path(f"{CORRECTIONS}/feed={feed}"))
-    known = wh.spark.read.parquet(wh.path(CORRECTIONS)).drop("feed")
-    wh.write(corrections.merge_transaction_updates(wh.read("raw_transactions"), known), REFRESH_STAGE)
-    _set_refresh_phase(wh, "merged")
-    _apply_staged(wh)
-
-
-def incremental_warehouse_refresh(wh: Warehouse, updates: DataFrame, feed_id: str, as_of: _dt.date) -> DataFrame:
-    """Merge a correction feed into raw_transactions (``merge_corrections``),
-    then rebuild every relation.  It can be stopped at any point and run again,
-    and feeds can come in any order and repeatedly: no correction is lost or
-    undone by an older one.  Returns (relation, row_count) for the 11 warehouse
-    relations and raw_transactions.
-    """
-    merge_corrections(wh, updates, feed_id)
-    counts = build_warehouse(wh, as_of)
-    raw = _counts(wh.spark, "relation", [("raw_transactions", wh.count("raw_transactions"))])
-    return counts.unionByName(raw)
+    return wh.has(LOADED)
+
+
+def known_corrections(wh: Warehouse, which: str) -> DataFrame:
+    """The winning revision of each payment over the batches that a record names."""
+    return corrections.winning_revisions(wh.read_folders(CORRECTIONS, wh.folders(which)))
 
 
 def month_ends(first: _dt.date, last: _dt.date) -> list[_dt.date]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.operators import corrections
-from ledgerline.plans import warehouse
+from ledgerline.plans import refresh, warehouse
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources.exports import read_exports
 from tests.compare import normalize
@@ -82,15 +82,9 @@ def test_incremental_refresh_resumes_without_double_apply(spark, source):
     expected = _rows(corrections.merge_transaction_updates(raw.transactions, raw.updates))
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="ledgerline-wh-"))
     warehouse.load_raw_exports(wh, source)
-    # A stop after the merged payments were staged but before they replaced
-    # the raw table: the state says "merged", the raw table is untouched.
-    wh.write(corrections.merge_transaction_updates(wh.read("raw_transactions"), raw.updates), warehouse.REFRESH_STAGE)
-    warehouse._set_refresh_phase(wh, "merged")
-    first = {r.relation: r.row_count for r in
-             warehouse.incremental_warehouse_refresh(wh, raw.updates, "feed-1", AS_OF).collect()}
+    first = {r.relation: r.row_count for r in refresh.incremental_warehouse_refresh(wh, raw.updates, AS_OF).collect()}
     assert _rows(wh.read("raw_transactions")) == expected
-    again = {r.relation: r.row_count for r in
-             warehouse.incremental_warehouse_refresh(wh, raw.updates, "feed-1", AS_OF).collect()}
+    again = {r.relation: r.row_count for r in refresh.incremental_warehouse_refresh(wh, raw.updates, AS_OF).collect()}
     assert _rows(wh.read("raw_transactions")) == expected
     assert first == again and len(first) == 12
 
@@ -107,27 +101,20 @@ def test_older_feed_does_not_undo_a_newer_one(spark):
     warehouse.create_raw_tables(wh)
     older = _feed(spark, (1, "Success", 1), (2, "Failed", 1))
     newer = _feed(spark, (1, "Refunded", 2))
-    for feed, name in ((older, "a"), (newer, "b"), (older, "a")):
-        warehouse.merge_corrections(wh, feed, name)
+    for feed in (older, newer, older):
+        refresh.merge_corrections(wh, feed)
     assert {r.tx_id: r.status for r in wh.read("raw_transactions").collect()} == {1: "Refunded", 2: "Failed"}
 
 
-@pytest.mark.parametrize("stop_at", ["_refresh_merged_transactions", "_refresh_state", "raw_transactions"])
-def test_stopped_merge_is_finished_by_the_next_feed(spark, monkeypatch, stop_at):
+def test_stopped_refresh_changes_nothing(spark, source, monkeypatch):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="ledgerline-wh-"))
     warehouse.create_raw_tables(wh)
-    write = wh.write
-
-    def stopping(df, name):
-        if name == stop_at:
-            raise RuntimeError("stopped")
-        write(df, name)
-
-    monkeypatch.setattr(wh, "write", stopping)
-    with pytest.raises(RuntimeError):
-        warehouse.merge_corrections(wh, _feed(spark, (1, "Success", 1)), "a")
-    monkeypatch.setattr(wh, "write", write)
-    warehouse.merge_corrections(wh, _feed(spark, (2, "Failed", 2)), "b")
+    refresh.merge_corrections(wh, _feed(spark, (1, "Success", 1)))
+    monkeypatch.setattr(refresh, "build_warehouse", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        refresh.incremental_warehouse_refresh(wh, _feed(spark, (2, "Failed", 2)), AS_OF)
+    assert [r.tx_id for r in wh.read("raw_transactions").collect()] == [1]
+    refresh.merge_corrections(wh, _feed(spark, (2, "Failed", 2)))
     assert {r.tx_id: r.status for r in wh.read("raw_transactions").collect()} == {1: "Success", 2: "Failed"}
 
 
