@@ -25,6 +25,7 @@ from ledgerline.operators import (
     predictive,
     profiling,
     quality,
+    receipts,
     retention,
     revenue,
     sketches,
@@ -33,7 +34,7 @@ from ledgerline.operators import (
 from ledgerline.plans import refresh, warehouse
 from ledgerline.plans.layers import Layers
 from ledgerline.session import checkpoint_root, resolve_as_of, scratch_path, warehouse_path
-from ledgerline.sources.exports import RawExports, read_exports
+from ledgerline.sources.exports import RawExports, read_export, read_exports
 from ledgerline.streaming import jobs as streams
 from ledgerline.streaming.sources import stream_export
 
@@ -274,6 +275,43 @@ def first_paid_date_by_subscription(spark: SparkSession, source_dir: str) -> Dat
     return payments.first_paid_date_by_subscription(layers.stg_transactions, layers.stg_subscriptions)
 
 
+# money received
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write each staged payment with the money received for it, and the receipts that
+    no payment explains to the table ``unmatched_receipts``."""
+    layers, money = _layers(spark, source_dir), read_export(spark, source_dir, "payment_receipts")
+    wh = warehouse.Warehouse(spark, warehouse_path(spark))
+    matched = receipts.payment_reconciliation(layers.raw.transactions, layers.stg_subscriptions, money)
+    wh.publish({
+        "payment_reconciliation": [wh.save(matched, "payment_reconciliation")],
+        "unmatched_receipts": [wh.save(receipts.unmatched_receipts(layers.raw.transactions, money), "unmatched_receipts")],
+    })
+    return wh.read("payment_reconciliation")
+
+
+def recognized_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cash, earned revenue and the deferred balance per month."""
+    layers = _layers(spark, source_dir)
+    money = read_export(spark, source_dir, "payment_receipts")
+    return receipts.recognized_revenue_by_month(layers.raw.transactions, layers.stg_subscriptions, money)
+
+
+def cash_ltv_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money received and paid back per customer, beside the list-price LTV."""
+    layers, money = _layers(spark, source_dir), read_export(spark, source_dir, "payment_receipts")
+    return receipts.cash_ltv_by_customer(
+        layers.raw.transactions, layers.stg_subscriptions, money, layers.customer_ltv_summary
+    )
+
+
+def accounts_receivable(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Every bill due so far, with what was paid of it and what is owed."""
+    layers, money = _layers(spark, source_dir, as_of), read_export(spark, source_dir, "payment_receipts")
+    return receipts.accounts_receivable(layers.raw.transactions, layers.stg_subscriptions, money, layers.as_of)
+
+
 # key conflicts and lifecycle
 
 

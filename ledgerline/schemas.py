@@ -47,6 +47,12 @@ TRANSACTION_UPDATES = StructType([
     StructField("exported_at", TimestampType()),
 ])
 
+PAYMENT_RECEIPTS = StructType([
+    StructField("tx_id", LongType()),
+    StructField("received_on", DateType()),
+    StructField("amount", MONEY),
+])
+
 ALERTS = StructType([
     StructField("alert_id", LongType()),
     StructField("check_name", StringType()),

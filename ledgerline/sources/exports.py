@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.schemas import (
+    PAYMENT_RECEIPTS,
     RAW_CUSTOMERS,
     RAW_SUBSCRIPTIONS,
     RAW_TRANSACTIONS,
@@ -25,6 +26,7 @@ EXPORT_SCHEMAS = {
     "raw_subscriptions": RAW_SUBSCRIPTIONS,
     "raw_transactions": RAW_TRANSACTIONS,
     "transaction_updates": TRANSACTION_UPDATES,
+    "payment_receipts": PAYMENT_RECEIPTS,
 }
 
 

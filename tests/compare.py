@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("raw_customers", "raw_subscriptions", "raw_transactions", "transaction_updates")
+TABLES = ("raw_customers", "raw_subscriptions", "raw_transactions", "transaction_updates", "payment_receipts")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
