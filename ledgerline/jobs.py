@@ -11,6 +11,7 @@ a new folder below the checkpoint root.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,7 @@ from ledgerline.operators import (
     sketches,
     staging,
 )
-from ledgerline.plans import refresh, warehouse
+from ledgerline.plans import audit, refresh, warehouse
 from ledgerline.plans.layers import Layers
 from ledgerline.session import checkpoint_root, resolve_as_of, scratch_path, warehouse_path
 from ledgerline.sources.exports import RawExports, read_export, read_exports
@@ -335,6 +336,23 @@ def customer_name_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return entity.customer_name_clusters(read_exports(spark, source_dir).customers)
 
 
+def merge_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write one customer record per company, and the subscriptions moved to their
+    company to the table ``company_subscriptions``."""
+    layers = _layers(spark, source_dir)
+    members = _saved(spark, "company_members", entity.companies(
+        layers.dim_customers, entity.customer_name_clusters(layers.raw.customers)
+    ))
+    wh = warehouse.Warehouse(spark, warehouse_path(spark))
+    merged = entity.merged_customers(members, layers.dim_customers, layers.fact_subscriptions, layers.customer_ltv_summary)
+    moved = entity.subscriptions_of_companies(layers.stg_subscriptions, members)
+    wh.publish({
+        "merged_customers": [wh.save(merged, "merged_customers")],
+        "company_subscriptions": [wh.save(moved, "company_subscriptions")],
+    })
+    return wh.read("merged_customers")
+
+
 def subscription_renewal_chains(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Unbroken runs of coverage per customer."""
     layers = _layers(spark, source_dir, as_of)
@@ -358,6 +376,12 @@ def merge_transaction_updates(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
+def transaction_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every state of every payment with the time it held."""
+    raw = read_exports(spark, source_dir)
+    return _saved(spark, "transaction_history", corrections.transaction_history(raw.transactions, raw.updates))
+
+
 def latest_transaction_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest revision of every corrected payment."""
     return corrections.latest_transaction_status(read_exports(spark, source_dir).updates)
@@ -480,6 +504,29 @@ def incremental_stg_transactions_refresh(spark: SparkSession, source_dir: str) -
     return refresh.refresh_staged_transactions(wh, read_exports(spark, source_dir).updates)
 
 
+def saved_warehouse_audit(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Build a warehouse under a new name, open it by that name in another session, and
+    check each layer against the raw tables."""
+    name, day = f"audited_{uuid.uuid4().hex}", resolve_as_of(spark, as_of)
+    built = warehouse.Warehouse.named(spark, name)
+    warehouse.load_raw_exports(built, source_dir)
+    warehouse.build_warehouse(built, day)
+    return audit.warehouse_audit(warehouse.Warehouse.named(spark.newSession(), name), read_exports(spark, source_dir), day)
+
+
+def publish_warehouse_release(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Publish the warehouse, then a new release with the correction feed in one step;
+    what changed in each relation.  The first release stays readable by its number."""
+    wh, day = warehouse.Warehouse(spark, warehouse_path(spark)), resolve_as_of(spark, as_of)
+    if not wh.has(*audit.RELATIONS):
+        with wh.release():
+            warehouse.load_raw_exports(wh, source_dir)
+            warehouse.build_warehouse(wh, day)
+    before = wh.number
+    refresh.incremental_warehouse_refresh(wh, read_exports(spark, source_dir).updates, day)
+    return audit.release_changes(wh.as_published(before), wh)
+
+
 def mrr_snapshots(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """MRR history on every month end from January 2024 to the reporting date."""
     layers = _layers(spark, source_dir, as_of)

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import corrections, ltv, mart, model, quality, revenue, staging
+from ledgerline.plans import catalog
 from ledgerline.schemas import RAW_TABLES, RAW_TRANSACTIONS, TRANSACTION_UPDATES
 from ledgerline.sources.exports import EXPORT_SCHEMAS, read_export
 
@@ -62,6 +63,11 @@ class Warehouse:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         self._load(number)
 
+    @classmethod
+    def named(cls, spark: SparkSession, name: str) -> Warehouse:
+        """The warehouse of this name below ``spark.sql.warehouse.dir``, from any session."""
+        return cls(spark, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}.ledgerline")
+
     def _load(self, number: int | None = None) -> None:
         self.number, self._relations = 0, {}
         try:
@@ -142,14 +148,17 @@ class Warehouse:
                 self._held |= found
             self._relations |= found
             if self.database and self._held is None:
-                self._name_in_catalog(tables)
+                self._name_in_catalog(tables, views or {})
 
-    def _name_in_catalog(self, tables: dict[str, list[str]]) -> None:
-        """A catalog view over the folders of each table, replaced in one step."""
+    def _name_in_catalog(self, tables: dict[str, list[str]], views: dict[str, _dt.date]) -> None:
+        """A catalog view over the folders of each table and one of each report."""
         for name, folders in tables.items():
-            if not name.startswith("_"):
+            if folders and not name.startswith("_"):
                 files = " UNION ALL ".join(f"SELECT * FROM parquet.`{self.path(f)}`" for f in folders)
                 self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS {files}")
+        for name, day in views.items():
+            query = catalog.VIEWS[name].format(db=self.database, as_of=day)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS {query}")
 
     @contextmanager
     def release(self) -> Iterator[None]:
