@@ -504,6 +504,17 @@ def incremental_stg_transactions_refresh(spark: SparkSession, source_dir: str) -
     return refresh.refresh_staged_transactions(wh, read_exports(spark, source_dir).updates)
 
 
+def incremental_dq_alerts_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the saved alert log up to date with the correction feed; one row per alert
+    raised or resolved.  Loads and checks the exports first where that has not been done."""
+    wh = warehouse.Warehouse(spark, warehouse_path(spark))
+    if not warehouse.is_loaded(wh):
+        warehouse.load_raw_exports(wh, source_dir)
+    if not wh.has("dq_alerts"):
+        wh.write(quality.dq_alerts(wh.read("raw_transactions"), wh.read("raw_subscriptions")), "dq_alerts")
+    return refresh.refresh_alert_log(wh, read_exports(spark, source_dir).updates)
+
+
 def saved_warehouse_audit(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Build a warehouse under a new name, open it by that name in another session, and
     check each layer against the raw tables."""
@@ -593,8 +604,8 @@ def stream_mrr_by_month(spark: SparkSession, source_dir: str, as_of=None) -> Dat
     layers = _layers(spark, source_dir, as_of)
     txs = stream_export(spark, source_dir, "raw_transactions")
     out = _run(spark, "stream-mrr", lambda o, c: streams.start_mrr_by_month(
-        txs, layers.fact_subscriptions, layers.as_of, o, c, available_now=True))
-    return streams.read_mrr_by_month(spark, out)
+        txs, layers.fact_subscriptions, o, c, available_now=True))
+    return streams.read_mrr_by_month(spark, out, layers.as_of)
 
 
 def stream_cumulative_ltv(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -115,24 +115,30 @@ def dq_duplicate_transaction(raw_transactions: DataFrame) -> DataFrame:
     return duplicate_alerts(duplicate_transactions(raw_transactions))
 
 
+def counted_payment_alerts(payments: DataFrame, slot_payments: DataFrame, raw_subscriptions: DataFrame) -> DataFrame:
+    """Early-payment alerts of some payments and duplicate alerts of some whole slots,
+    as rows with their number of copies ``_n``."""
+    early = counted_early_payment_alerts(_counted_payments(payments), raw_subscriptions)
+    return early.unionByName(duplicate_alerts(counted_duplicates(slot_payments)))
+
+
 def counted_alerts(raw_transactions: DataFrame, raw_subscriptions: DataFrame) -> DataFrame:
     """Distinct alert rows of the three checks with their number of copies
-    ``_n`` and a ``check_rank`` in numbering order.  Copies are never
-    generated here: repeated payments and subscription rows stay counted."""
-    end_before_start = dq_end_before_start(raw_subscriptions).groupBy(*ALERT_COLUMNS).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    duplicates = duplicate_alerts(counted_duplicates(raw_transactions))
-    checks = (
-        counted_early_payment_alerts(_counted_payments(raw_transactions), raw_subscriptions),
-        end_before_start,
-        duplicates,
+    ``_n``.  Copies are never generated here: repeated payments and
+    subscription rows stay counted."""
+    ends = dq_end_before_start(raw_subscriptions).withColumn("_n", F.lit(1).cast("bigint"))
+    payments = counted_payment_alerts(raw_transactions, raw_transactions, raw_subscriptions)
+    return payments.unionByName(ends).groupBy(*ALERT_COLUMNS).agg(F.sum("_n").alias("_n"))
+
+
+def numbered_alerts(counted: DataFrame) -> DataFrame:
+    """The alert log of counted alerts.  Each check is a block of ids, in check order;
+    inside it they follow (record_id, description), NULLs first."""
+    rank = F.array_position(F.lit(list(CHECK_ORDER)), F.col("check_name"))
+    numbered = number_counted_rows(
+        counted, "_n", [rank.asc(), F.col("record_id").asc_nulls_first(), F.col("description").asc_nulls_first()], "alert_id"
     )
-    out = None
-    for rank, frame in enumerate(checks, start=1):
-        ranked = frame.select(*ALERT_COLUMNS, "_n", F.lit(rank).alias("check_rank"))
-        out = ranked if out is None else out.unionByName(ranked)
-    return out.groupBy("check_rank", *ALERT_COLUMNS).agg(F.sum("_n").alias("_n"))
+    return numbered.select("alert_id", *ALERT_COLUMNS)
 
 
 def dq_alerts(raw_transactions: DataFrame, raw_subscriptions: DataFrame) -> DataFrame:
@@ -140,13 +146,7 @@ def dq_alerts(raw_transactions: DataFrame, raw_subscriptions: DataFrame) -> Data
     check order.  Inside a block ids follow (record_id, description), NULLs
     first, so a rebuild from the same raw tables reproduces every id; see
     ``numbering`` for how this avoids a single-task numbering pass."""
-    numbered = number_counted_rows(
-        counted_alerts(raw_transactions, raw_subscriptions),
-        "_n",
-        [F.col("check_rank").asc(), F.col("record_id").asc_nulls_first(), F.col("description").asc_nulls_first()],
-        "alert_id",
-    )
-    return numbered.select("alert_id", *ALERT_COLUMNS)
+    return numbered_alerts(counted_alerts(raw_transactions, raw_subscriptions))
 
 
 def dq_alert_summary(raw_transactions: DataFrame, raw_subscriptions: DataFrame) -> DataFrame:

@@ -31,8 +31,9 @@ MODELLED = ("dq_alerts", "dim_customers", "dim_plans", "fact_subscriptions", "fa
             "dm_sales_performance")
 VIEWS = ("mrr_by_month", "cumulative_ltv_by_customer")
 # Batches of winning revisions: all of them, those merged into the raw payments, and
-# those that the staged payments hold.
-CORRECTIONS, MERGED, STAGED_CORRECTIONS = "_corrections", "_merged_corrections", "_staged_corrections"
+# those that the staged payments and the alert log reflect.
+CORRECTIONS, MERGED = "_corrections", "_merged_corrections"
+STAGED_CORRECTIONS, ALERTED_CORRECTIONS = "_staged_corrections", "_alerted_corrections"
 LOADED = "_loaded"
 # How Spark names the folder of rows without a value.
 NO_PART = "__HIVE_DEFAULT_PARTITION__"
@@ -252,7 +253,9 @@ def build_warehouse(wh: Warehouse, as_of: _dt.date) -> DataFrame:
     row_count) for all 11 relations."""
     raw_c, raw_s, raw_t = (wh.read(n) for n in RAW_TABLES)
     with ThreadPoolExecutor(max_workers=1) as beside:
-        alerts = beside.submit(lambda: wh.write(quality.dq_alerts(raw_t, raw_s), "dq_alerts"))
+        alerts = beside.submit(lambda: wh.publish({
+            "dq_alerts": [wh.save(quality.dq_alerts(raw_t, raw_s), "dq_alerts")], ALERTED_CORRECTIONS: wh.folders(MERGED),
+        }))
         run_together({
             "stg_customers": lambda: wh.write(staging.stg_customers(raw_c), "stg_customers"),
             "stg_subscriptions": lambda: wh.write(staging.stg_subscriptions(raw_s), "stg_subscriptions"),
