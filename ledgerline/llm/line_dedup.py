@@ -33,6 +33,8 @@ LEAST_WORDS = 4
 #: Entries of the table of word counts, bits of those of documents and lines, and lines
 #: that a task remembers to leave out their copies.
 COUNTED, MARKED, RECENT = 1 << 18, 1 << 24, 1 << 16
+#: Entries of that table that tasks send together.
+PAGE = 1 << 12
 
 #: Bits of a word's number below its rarity.
 HASH_BITS = 38
@@ -56,7 +58,7 @@ def _lines(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray):
     found = words(data, edges, ALPHANUMERIC)
     hashes = word_hashes(found)
     low = np.uint64(HASH_BITS)
-    number = rarity[hashes % np.uint64(COUNTED)] << low | hashes >> np.uint64(64 - HASH_BITS)
+    number = rarity[_entry(hashes)] << low | hashes >> np.uint64(64 - HASH_BITS)
     keyed = found.row.astype(np.uint64) << np.uint64(HASH_BITS + 6) | number
     # The key has room for so many lines; more are sorted in runs.
     runs = np.searchsorted(found.row, np.arange(0, len(edges) + RUN, RUN))
@@ -64,7 +66,8 @@ def _lines(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray):
     at, number, hashes = found.row[order], number[order], hashes[order]
     new = np.concatenate(([True], (at[1:] != at[:-1]) | (number[1:] != number[:-1])))[: len(at)]
     at, number, hashes = at[new], number[new], hashes[new]
-    line, begin = np.unique(at, return_index=True)
+    begin = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1]))[: len(at)])
+    line = at[begin]
     row = np.searchsorted(bounds, edges[line], side="right") - 1
     within = line - np.searchsorted(edges, bounds[row])
     n = np.diff(begin, append=len(at))
@@ -72,11 +75,19 @@ def _lines(data: np.ndarray, bounds: np.ndarray, rarity: np.ndarray):
     return row, within, n, kind.view(np.int64), number, begin
 
 
-def _parities(numbers: np.ndarray, line: np.ndarray, lines: int, width: int) -> np.ndarray:
-    """For each line ``64 * width`` bits: the parity of its words at each."""
-    bits, spread = np.zeros(lines * width, dtype=np.uint64), mix(numbers + np.uint64(width))
-    np.bitwise_xor.at(bits, line * width + ((spread >> np.uint64(6)) % np.uint64(width)).astype(np.int64), np.uint64(1) << (spread & np.uint64(63)))
-    return bits.reshape(lines, width)
+def _entry(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(COUNTED - 1)).astype(np.int64)
+
+
+def _parities(numbers: np.ndarray, begin: np.ndarray, width: int) -> np.ndarray:
+    """For each line ``64 * width`` bits: the parity of its words at each; ``begin``
+    is where the words of each line begin."""
+    if not len(begin):
+        return np.zeros((0, width), dtype=np.uint64)
+    spread = mix(numbers + np.uint64(width))
+    bit = np.uint64(1) << (spread & np.uint64(63))
+    column = (spread >> np.uint64(32)) * np.uint64(width) >> np.uint64(32)
+    return np.stack([np.bitwise_xor.reduceat(np.where(column == i, bit, np.uint64(0)), begin) for i in range(width)], axis=1)
 
 
 def _prefix(n: np.ndarray) -> np.ndarray:
@@ -94,15 +105,26 @@ def _rarity(documents: DataFrame) -> np.ndarray:
         total = np.zeros(COUNTED, dtype=np.int64)
         for batch in batches:
             for _, _, data, bounds in slices(batch["text"]):
-                hashes = word_hashes(words(data, bounds, ALPHANUMERIC))
-                total += np.bincount((hashes % np.uint64(COUNTED)).astype(np.int64), minlength=COUNTED)
-        entry = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(entry), pa.array(total[entry])], names=["entry", "n"])
+                np.add.at(total, _entry(word_hashes(words(data, bounds, ALPHANUMERIC))), 1)
+        yield from pages(dict(enumerate(total.reshape(-1, PAGE))))
+
+    def add(batches):
+        total = {}
+        for batch in batches:
+            for page, counts in zip(batch["page"].to_pylist(), batch["counts"].to_pylist(), strict=True):
+                total[page] = total.get(page, 0) + np.frombuffer(counts, dtype=np.int64)
+        yield from pages(total)
+
+    def pages(total):
+        columns = [pa.array(list(total), pa.int32()), pa.array([n.tobytes() for n in total.values()], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=["page", "counts"])
 
-    table = documents.select("text").mapInArrow(count, "entry long, n long").groupBy("entry").agg(F.sum("n").alias("n")).toArrow()
-    rarity = np.zeros(COUNTED, dtype=np.uint64)
-    rarity[table["entry"].to_numpy()] = np.minimum(63, 2 * np.log2(table["n"].to_numpy()))
-    return rarity
+    schema = "page int, counts binary"
+    table = documents.select("text").mapInArrow(count, schema).repartition("page").mapInArrow(add, schema).toArrow()
+    total = np.zeros((COUNTED // PAGE, PAGE), dtype=np.int64)
+    for page, counts in zip(table["page"].to_pylist(), table["counts"].to_pylist(), strict=True):
+        total[page] = np.frombuffer(counts, dtype=np.int64)
+    return np.minimum(63, 2 * np.log2(np.maximum(total.ravel(), 1))).astype(np.uint64)
 
 
 BITS = ["bitmap", "more0", "more1", "more2"]
@@ -116,7 +138,8 @@ def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # By length, so that each line's partners of fitting length follow it.
     order = np.lexsort((table["n"].to_numpy(), table["tile"].to_numpy()))
     tile, kind, n, rest = (table[c].to_numpy()[order] for c in ("tile", "kind", "n", "rest"))
-    bitmap, *more = (table[c].to_numpy()[order].view(np.uint64) for c in BITS)
+    bitmap, *more = (table[c].to_numpy().view(np.uint64) for c in BITS)
+    bitmap = bitmap[order]
 
     def within(a, b):
         return n[a] >= SIMILARITY * n[b] - 1e-9
@@ -127,7 +150,8 @@ def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fit = 1 + np.minimum(rest[a], rest[b]) >= shared
         fit &= np.bitwise_count(bitmap[a] ^ bitmap[b]) <= differ
         long = fit & (np.minimum(n[a], n[b]) > LONG)
-        fit[long] = sum(np.bitwise_count(x[a[long]] ^ x[b[long]]).astype(np.int64) for x in more) <= differ[long]
+        x, y = order[a[long]], order[b[long]]
+        fit[long] = sum(np.bitwise_count(m[x] ^ m[y]).astype(np.int64) for m in more) <= differ[long]
         return fit
 
     pairs = kind[spanning_pairs(tile, linked, within)]
@@ -147,7 +171,7 @@ def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     edge, numbers = numbers.offsets.to_numpy(), numbers.values.to_numpy()
     edge = edge - edge[0]
     numbers = numbers[: edge[-1]]
-    bits = _parities(numbers.view(np.uint64), np.repeat(np.arange(len(n)), np.diff(edge)), len(n), 32)
+    bits = _parities(numbers.view(np.uint64), edge[:-1], 32)
     found = set()
     for i in np.flatnonzero(begin < np.arange(len(tile))).tolist():
         if kind[i] in found:
@@ -206,8 +230,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
                 if not len(row):
                     continue
                 if marked is None:
-                    of, long = np.repeat(np.arange(len(n)), n), n > LONG
-                    bits = np.concatenate([_parities(numbers, of, len(n), 1), np.where(long[:, None], _parities(np.where(long[of], numbers, np.uint64(0)), of, len(n), 3), np.uint64(0))], axis=1)
+                    long, bits = n > LONG, np.zeros((len(n), len(BITS)), dtype=np.uint64)
+                    bits[:, :1] = _parities(numbers, begin, 1)
+                    bits[long, 1:] = _parities(numbers[np.repeat(long, n)], np.cumsum(n[long]) - n[long], 3)
                     taken = np.where(n < LEAST_WORDS, 0, _prefix(n))
                     # A line's copies would only meet each other, so those just seen are left out.
                     fresh = np.zeros(len(kind), dtype=bool)

@@ -4,6 +4,7 @@ brute force, exact round trips and held-out accuracy."""
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -67,6 +68,33 @@ def test_repeated_lines_of_few_words_go(spark):
     assert [rows[i] for i in range(3)] == [texts[0], "\nred dog", "a b d\nk l m x\n"]
 
 
+def test_repeated_lines_match_comparing_all_pairs(spark):
+    """Lines of 1 to 150 words with some words changed, and whole documents twice."""
+    draw, texts = random.Random(11), []
+    sources = [sentence(i, draw.choice([1, 2, 4, 5, 6, 9, 15, 40, 150])).split() for i in range(60)]
+    for _ in range(150):
+        lines = []
+        for _ in range(draw.randint(1, 5)):
+            line = list(draw.choice(sources))
+            for _ in range(draw.randint(0, 1 + len(line) // 7)):
+                line[draw.randrange(len(line))] = draw.choice(["new", "x", "Y", "--"])
+            lines.append(" ".join(line))
+        texts.append("\n".join(lines))
+    table = documents(spark, texts)
+    rows = line_dedup.drop_repeated_lines(table.union(table)).collect()
+    seen, similar = [], 0
+    for i, text in enumerate(texts):
+        kept = []
+        for line in text.split("\n"):
+            own = set(re.findall("[a-z]+", line.lower()))
+            near = [s for s in seen if own and 5 * len(own & s) >= 4 * len(own | s)]
+            similar += bool(near) and own not in near
+            kept += [] if near else [line]
+            seen.append(own)
+        assert [r.text for r in rows if r.doc_id == i] == ["\n".join(kept)] * 2
+    assert similar > 20
+
+
 def test_repeated_lines_of_a_text_of_over_a_million_lines(spark):
     """Lines 2**20 apart in one text are still different lines."""
     lines = ["first in line", *["-"] * (2**20 - 1), "red fox", *(f"w{i}" for i in range(20000)), "red fox", *(f"w{i}" for i in range(20000))]
