@@ -111,19 +111,26 @@ def _rarity(documents: DataFrame) -> np.ndarray:
     def add(batches):
         total = {}
         for batch in batches:
-            for page, counts in zip(batch["page"].to_pylist(), batch["counts"].to_pylist(), strict=True):
-                total[page] = total.get(page, 0) + np.frombuffer(counts, dtype=np.int64)
+            merge(total, batch)
         yield from pages(total)
 
-    def pages(total):
-        columns = [pa.array(list(total), pa.int32()), pa.array([n.tobytes() for n in total.values()], pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, names=["page", "counts"])
+    def merge(total, table):
+        for page, entries, counts in zip(*(table[c].to_pylist() for c in names), strict=True):
+            held = total.setdefault(page, np.zeros(PAGE, dtype=np.int64))
+            held[np.frombuffer(entries, dtype=np.uint16)] += np.frombuffer(counts, dtype=np.int64)
 
-    schema = "page int, counts binary"
-    table = documents.select("text").mapInArrow(count, schema).repartition("page").mapInArrow(add, schema).toArrow()
+    def pages(total):
+        """Only entries that occur, as a small part of the corpus has few."""
+        used = [np.flatnonzero(n).astype(np.uint16) for n in total.values()]
+        counts = [n[at].tobytes() for n, at in zip(total.values(), used, strict=True)]
+        columns = [pa.array(list(total), pa.int32()), pa.array([at.tobytes() for at in used], pa.binary()), pa.array(counts, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    names, schema, found = ["page", "entries", "counts"], "page int, entries binary, counts binary", {}
+    merge(found, documents.select("text").mapInArrow(count, schema).repartition("page").mapInArrow(add, schema).toArrow())
     total = np.zeros((COUNTED // PAGE, PAGE), dtype=np.int64)
-    for page, counts in zip(table["page"].to_pylist(), table["counts"].to_pylist(), strict=True):
-        total[page] = np.frombuffer(counts, dtype=np.int64)
+    for page, counts in found.items():
+        total[page] = counts
     return np.minimum(63, 2 * np.log2(np.maximum(total.ravel(), 1))).astype(np.uint64)
 
 
