@@ -25,6 +25,9 @@ from ledgerline.schemas import (
 ALERT_COLUMNS = ("check_name", "source_table", "record_id", "description")
 ALERT_SCHEMA = "check_name string, source_table string, record_id bigint, description string"
 
+# Rows of the table of latest subscription starts, at most.
+START_BUCKETS = 1 << 18
+
 
 def _text(col: str):
     return F.col(col).cast("string")
@@ -35,13 +38,30 @@ def dq_transaction_before_start(raw_transactions: DataFrame, raw_subscriptions:
     where the payment is dated strictly before the subscription starts.
 
     Any status counts and nothing is deduplicated.  Only the columns the
-    check needs are read, and identical payments and identical
+    check needs are read, and payments that cannot be early are left out
+    first (``may_be_early``).  Identical payments and identical
     (subscription, start) rows are counted before the join, whose matches
     are then generated as copies in bounded chunks; a subscription holding
-    a large share of all payments is split at run time by adaptive
+    a large share of all early payments is split at run time by adaptive
     skew-join handling.
     """
-    return early_payment_alerts(_counted_payments(raw_transactions), raw_subscriptions)
+    return early_payment_alerts(_counted_payments(may_be_early(raw_transactions, raw_subscriptions)), raw_subscriptions)
+
+
+def may_be_early(payments: DataFrame, raw_subscriptions: DataFrame) -> DataFrame:
+    """The payments dated before the latest start in their subscription's
+    bucket; no other payment can be early.
+
+    The table of latest starts has at most ``START_BUCKETS`` rows however many
+    subscriptions there are, so every task holds it and the payments left out
+    are never shuffled.  More subscriptions in a bucket leave out fewer."""
+    bucket = F.pmod(F.xxhash64("sub_id"), F.lit(START_BUCKETS))
+    latest = raw_subscriptions.where(F.col("sub_id").isNotNull() & F.col("start_date").isNotNull()).groupBy(
+        bucket.alias("_bucket")
+    ).agg(F.max("start_date").alias("_latest"))
+    dated = payments.where(F.col("sub_id").isNotNull() & F.col("tx_date").isNotNull())
+    near = dated.withColumn("_bucket", bucket).join(F.broadcast(latest), "_bucket").where(F.col("tx_date") < F.col("_latest"))
+    return near.select(*payments.columns)
 
 
 def early_payment_alerts(payments: DataFrame, raw_subscriptions: DataFrame) -> DataFrame:
@@ -69,10 +89,8 @@ def counted_early_payment_alerts(payments: DataFrame, raw_subscriptions: DataFra
     )
 
 
-def _counted_payments(raw_transactions: DataFrame) -> DataFrame:
-    return raw_transactions.where(F.col("tx_date").isNotNull()).groupBy("tx_id", "sub_id", "tx_date").agg(
-        F.count(F.lit(1)).alias("_tx_rows")
-    )
+def _counted_payments(payments: DataFrame) -> DataFrame:
+    return payments.groupBy("tx_id", "sub_id", "tx_date").agg(F.count(F.lit(1)).alias("_tx_rows"))
 
 
 def dq_end_before_start(raw_subscriptions: DataFrame) -> DataFrame:
@@ -118,7 +136,8 @@ def dq_duplicate_transaction(raw_transactions: DataFrame) -> DataFrame:
 def counted_payment_alerts(payments: DataFrame, slot_payments: DataFrame, raw_subscriptions: DataFrame) -> DataFrame:
     """Early-payment alerts of some payments and duplicate alerts of some whole slots,
     as rows with their number of copies ``_n``."""
-    early = counted_early_payment_alerts(_counted_payments(payments), raw_subscriptions)
+    near = may_be_early(payments, raw_subscriptions)
+    early = counted_early_payment_alerts(_counted_payments(near), raw_subscriptions)
     return early.unionByName(duplicate_alerts(counted_duplicates(slot_payments)))
 
 

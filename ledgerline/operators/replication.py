@@ -3,8 +3,8 @@
 Reports collapse identical rows into (row, count) pairs before shuffling;
 some must later emit the copies again.  A single row with a huge count
 would make one task generate, and hold, all of its copies, so counts are cut
-into chunks of at most ``CHUNK`` copies and the rows of long runs are spread
-over all tasks before the copies are generated.
+into chunks of at most ``CHUNK`` copies, which are spread over all tasks before
+the copies are generated.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest number of copies one generated row may expand into.
-CHUNK = 1_000_000
+CHUNK = 100_000
 
 
 def chunk_runs(df: DataFrame, count_col: str, chunk: int = CHUNK) -> DataFrame:
@@ -30,8 +30,7 @@ def chunk_runs(df: DataFrame, count_col: str, chunk: int = CHUNK) -> DataFrame:
         (F.col("_chunk") * chunk).alias("_offset"),
         F.least(F.lit(chunk).cast("bigint"), n - F.col("_chunk") * chunk).alias("_len"),
     )
-    long_runs = runs.where(F.col("_len") >= chunk).repartition(df.sparkSession.sparkContext.defaultParallelism)
-    return runs.where(F.col("_len") < chunk).unionByName(long_runs)
+    return runs.repartition(df.sparkSession.sparkContext.defaultParallelism, *others, "_offset")
 
 
 def replicate(df: DataFrame, count_col: str, chunk: int = CHUNK) -> DataFrame:

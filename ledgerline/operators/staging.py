@@ -96,7 +96,13 @@ def duplicate_transactions(raw_transactions: DataFrame) -> DataFrame:
 
 def counted_duplicates(raw_transactions: DataFrame) -> DataFrame:
     """Duplicate payments as distinct rows with their number of copies
-    ``_n`` (rows with no copies left are dropped)."""
+    ``_n`` (rows with no copies left are dropped).
+
+    Both sides of the join come from one count per (slot, tx_id), so the
+    payments are read once, and only slots of several payments are joined."""
     valid = valid_transactions(raw_transactions)
     id_counts = valid.groupBy(*TX_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    return drop_kept(id_counts, slot_kept_ids(raw_transactions)).where(F.col("_n") > 0)
+    repeated = id_counts.groupBy(*SLOT).agg(
+        F.max(F.col("tx_id").isNull()).alias("_null_id"), F.min("tx_id").alias("_min_id"), F.sum("_n").alias("_rows")
+    ).where(F.col("_rows") > 1)
+    return drop_kept(id_counts, repeated).where(F.col("_n") > 0)
