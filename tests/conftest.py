@@ -17,6 +17,7 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
+        .config("spark.local.dir", os.path.join(scratch, "local"))
         .config("spark.driver.memory", "4g")
         .config("ledgerline.asOf", "2025-06-30")
         .getOrCreate()

@@ -5,8 +5,10 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -95,6 +97,19 @@ def test_repeated_lines_match_comparing_all_pairs(spark):
     assert similar > 20
 
 
+def test_repeated_lines_leave_no_shuffle_files(spark):
+    table = documents(spark, [f"{sentence(i)}\n{sentence(i // 2)}" for i in range(40)])
+    table.repartition(3, "doc_id").count()
+    found = lambda: {p.name for p in Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*.data")}
+    before = found()
+    assert before
+    line_dedup.repeated_lines(table)
+    until = time.time() + 20
+    while (left := found() - before) and time.time() < until:
+        time.sleep(0.1)
+    assert not left
+
+
 def test_repeated_lines_of_a_text_of_over_a_million_lines(spark):
     """Lines 2**20 apart in one text are still different lines."""
     lines = ["first in line", *["-"] * (2**20 - 1), "red fox", *(f"w{i}" for i in range(20000)), "red fox", *(f"w{i}" for i in range(20000))]
