@@ -62,6 +62,14 @@ def test_mrr_bridge_balances(layers):
     assert rows[-1].total_mrr == 0 or rows[-1].report_month.year == 9999
 
 
+def test_retention_is_the_same_by_month_and_by_period(layers):
+    months, periods = layers.customer_mrr_by_month, layers.customer_mrr_periods
+    assert periods.count() < months.count() / 2
+    for report in (retention.mrr_movements, retention.net_revenue_retention_by_cohort,
+                   retention.customer_churn_by_month, retention.arpa_by_month):
+        assert sorted(report(periods).collect()) == sorted(report(months).collect())
+
+
 def test_rejects_and_staged_partition_raw(layers):
     raw = layers.raw
     rejects = Counter(r.source_table for r in quality.staging_rejects(raw.customers, raw.subscriptions,
