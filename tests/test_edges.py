@@ -259,6 +259,20 @@ def test_duplicates_of_one_heavily_repeated_payment(spark):
     assert [r.tx_id for r in layers.stg_transactions.collect()] == [3]
 
 
+def test_duplicates_beside_saved_staged_payments(spark):
+    # Slots with copies, with null ids and with null parts, and one of a single payment.
+    rows = [(7, 1, "2024-01-05", "Success")] * 3 + [(3, 1, "2024-01-05", "Success"), (9, 2, "2024-01-05", "Failed")]
+    rows += [(None, 2, "2024-02-05", "Failed")] * 2 + [(4, 2, "2024-02-05", "Failed"), (5, None, None, "Refunded"), (6, None, None, "Refunded")]
+    raw = build(spark, subs=[(1, 1, "Monthly", "2024-01-01", None, "10")], txs=[*rows, (8, 1, "2024-01-05", "Other")]).raw
+    staged = staging.stg_transactions(raw.transactions)
+    found = staging.duplicates_beside(raw.transactions, staged)
+    left = {(r.tx_id, r.sub_id, r.status): r["_n"] for r in found.collect()}
+    assert left == {(7, 1, "Success"): 3, (None, 2, "Failed"): 1, (4, 2, "Failed"): 1, (6, None, "Refunded"): 1}
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    logs = [quality.dq_alerts(raw.transactions, raw.subscriptions, s).orderBy("alert_id").collect() for s in (None, staged)]
+    assert logs[0] == logs[1]
+
+
 def test_export_dates_are_utc_whatever_the_session_zone(spark):
     import datetime as _dt
     from ledgerline.operators.corrections import update_lag_by_month
