@@ -273,6 +273,32 @@ def test_duplicates_beside_saved_staged_payments(spark):
     assert logs[0] == logs[1]
 
 
+def test_duplicates_from_saved_slots_shuffle_few_payments(spark, tmp_path):
+    from tests.compare import normalize
+    # Slots of one to four payments, with copies, with null ids and with null parts.
+    rows = [(7, 1, "2024-01-05", "Success")] * 3 + [(3, 1, "2024-01-05", "Success"), (9, 2, "2024-01-05", "Failed")]
+    rows += [(None, 2, "2024-02-05", "Failed")] * 2 + [(4, 2, "2024-02-05", "Failed"), (5, None, None, "Refunded"), (6, None, None, "Refunded")]
+    rows += [(11, 3, "2024-03-05", "Failed")] * 2 + [(None, 3, "2023-03-05", "Failed"), (12, 3, "2023-03-05", "Failed")]
+    rows += [(None, 4, None, "Failed")] * 2 + [(8, 1, "2024-01-05", "Other")] * 2
+    raw = build(spark, subs=[(s, 1, "Monthly", "2024-01-10", None, "10") for s in (1, 1, 3)], txs=rows).raw
+    staging.staged_slots(raw.transactions).where("slot_rows > 1").write.parquet(f"{tmp_path}/slots")
+    slots = spark.read.parquet(f"{tmp_path}/slots")
+    found = staging.duplicates_in_slots(raw.transactions, slots)
+    assert normalize(found.collect()) == normalize(staging.counted_duplicates(raw.transactions).collect())
+    # The payments meet the few large slots where they are, before anything is grouped.
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    logs = [quality.dq_alerts(raw.transactions, raw.subscriptions, s).orderBy("alert_id").collect() for s in (None, slots)]
+    assert logs[0] == logs[1] and any(r.record_id == 7 for r in logs[0])
+
+
+def test_early_payments_are_shuffled_once(spark):
+    raw = build(spark, subs=[(1, 1, "Monthly", "2024-01-10", None, "10")] * 2, txs=[(7, 1, "2024-01-05", "Other")] * 3).raw
+    none = raw.transactions.where("false")
+    alerts = quality.counted_payment_alerts(raw.transactions, none, raw.subscriptions)
+    assert alerts.agg(F.sum("_n")).first()[0] == 6
+    assert "Aggregate [tx_id" not in alerts._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_export_dates_are_utc_whatever_the_session_zone(spark):
     import datetime as _dt
     from ledgerline.operators.corrections import update_lag_by_month
